@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?\s*$"
+# ISO date, optionally followed by a time of day (space or 'T' between, optional fraction); checked
+# after surrounding white space is removed.
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
@@ -25,19 +28,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _iso_text(c: Column | str) -> Column:
+    """The text without surrounding white space, or null when it is not an accepted ISO form."""
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
+    return F.when(text.rlike(ISO_TIME_PATTERN), text)
+
+
 def parse_utc_timestamp(c: Column | str) -> Column:
-    """ISO text to a timestamp read as UTC; malformed, empty or out-of-range text gives null."""
-    text = _col(c)
-    day = F.regexp_extract(text, ISO_TIME_PATTERN, 1)
-    clock = F.coalesce(F.nullif(F.regexp_extract(text, ISO_TIME_PATTERN, 2), F.lit("")), F.lit("00:00:00"))
-    iso = F.concat(day, F.lit("T"), clock, F.lit("Z"))
-    return F.when(text.rlike(ISO_TIME_PATTERN), iso.try_cast("timestamp"))
+    """ISO text to a timestamp read as UTC; malformed, empty or out-of-range text gives null.
+
+    One regular-expression test validates the shape; Spark's own cast then checks the field ranges.
+    A bare date reads as midnight.
+    """
+    iso = _iso_text(c)
+    full = F.when(F.length(iso) == 10, F.concat(iso, F.lit(" 00:00:00"))).otherwise(iso)
+    return F.concat(full, F.lit("Z")).try_cast("timestamp")
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """ISO text to a date: the day of any text :func:`parse_utc_timestamp` accepts, else null."""
-    ts = parse_utc_timestamp(c)
-    return F.when(ts.isNotNull(), F.regexp_extract(_col(c), ISO_TIME_PATTERN, 1).try_cast("date"))
+    iso = _iso_text(c)
+    day = F.substring(iso, 1, 10).try_cast("date")
+    clock_ok = F.when(F.length(iso) == 10, F.lit(True)).otherwise(
+        F.concat(F.lit("2000-01-01 "), F.substring(iso, 12, 100), F.lit("Z")).try_cast("timestamp").isNotNull())
+    return F.when(clock_ok, day)
 
 
 def utc_date(ts: Column | str) -> Column:

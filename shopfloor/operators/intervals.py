@@ -35,13 +35,17 @@ def point_bin(ts: Column, bin_minutes: int) -> Column:
 
 
 def _prepare(points: DataFrame, intervals: DataFrame, on: Sequence[str], ts: str, start: str, end: str,
-             bin_minutes: int, salt: int, point_key: Sequence[str] | None):
-    p = points.withColumn(BIN, point_bin(F.col(ts), bin_minutes))
+             bin_minutes: int | None, salt: int, point_key: Sequence[str] | None):
+    binned = bin_minutes is not None
+    p = points.withColumn(BIN, point_bin(F.col(ts), bin_minutes) if binned else F.lit(0).cast("long"))
     if salt > 1:
         key_cols = [F.col(c) for c in (point_key or [ts, *on])]
         p = p.withColumn(SALT, F.pmod(F.xxhash64(*key_cols), F.lit(salt)).cast("int"))
-    iv = intervals.withColumn(
-        BIN, F.explode(F.sequence(point_bin(F.col(start), bin_minutes), point_bin(F.col(end), bin_minutes))))
+    if binned:
+        iv = intervals.withColumn(BIN, F.explode(
+            F.sequence(point_bin(F.col(start), bin_minutes), point_bin(F.col(end), bin_minutes))))
+    else:
+        iv = intervals.withColumn(BIN, F.lit(0).cast("long"))
     if salt > 1:
         iv = iv.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
     renamed = list(on) + [BIN] + ([SALT] if salt > 1 else [])
@@ -62,7 +66,7 @@ def interval_matches(
     start: str,
     end: str,
     how: str = "left",
-    bin_minutes: int = 60,
+    bin_minutes: int | None = 60,
     salt: int = 1,
     point_key: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -70,7 +74,8 @@ def interval_matches(
     ``ts``. With ``how='left'`` a point without such an interval appears once with null interval columns.
 
     ``intervals`` must not share column names with ``points`` apart from the ``on`` keys. Intervals with
-    a null bound never match.
+    a null bound never match. ``bin_minutes=None`` joins on the keys alone with the range test as a
+    residual filter (the plain form, kept for comparison).
     """
     p, iv, cond, renamed = _prepare(points, intervals, on, ts, start, end, bin_minutes, salt, point_key)
     joined = p.join(iv, cond, how)

@@ -203,3 +203,17 @@ LEFT JOIN clean_operator_roster o ON o.operator_id = r.operator_id"""
 
 READING_EVENT_MATCHES_SQL = f"WITH {_clean_ctes()},{MATCHES_CTE}\nSELECT * FROM matches"
 LATEST_CONTAINING_EVENT_SQL = f"WITH {_clean_ctes()},{MATCHES_CTE}\nSELECT * FROM chosen"
+
+
+def stage_row_counts(readings_clean: DataFrame, events_clean: DataFrame, roster_clean: DataFrame,
+                     fact: DataFrame) -> DataFrame:
+    """One row with the row counts of the three cleaned inputs and of the fact table. The four counts are
+    stacked as tagged rows and folded into columns by one aggregate, so no cross join is needed."""
+    parts = None
+    for tag, df in (("readings_clean", readings_clean), ("events_clean", events_clean),
+                    ("operators_clean", roster_clean), ("fact_rows", fact)):
+        part = df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(tag).alias("k"), "n")
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.groupBy().agg(*[
+        F.max(F.when(F.col("k") == tag, F.col("n"))).alias(tag)
+        for tag in ("readings_clean", "events_clean", "operators_clean", "fact_rows")])

@@ -8,8 +8,9 @@ DataFrame; nothing runs until the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopfloor.plans import cleaning, fact, maintenance
+from shopfloor.plans import cleaning, fact, intervals, maintenance, production, quality, roster, telemetry
 from shopfloor.sources.tables import (
     cleaned_events,
     cleaned_readings,
@@ -105,3 +106,168 @@ def parts_usage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.event_id_conflicts(raw_events(spark, folder))
+
+
+# Data quality ---------------------------------------------------------------------------------------
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {"readings": raw_readings(spark, folder), "maintenance_events": raw_events(spark, folder),
+            "operator_roster": raw_roster(spark, folder)}
+
+
+def data_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    cleaned = {"readings": cleaning.clean_readings(raw["readings"]),
+               "maintenance_events": cleaning.clean_maintenance_events(raw["maintenance_events"]),
+               "operator_roster": cleaning.clean_operator_roster(raw["operator_roster"])}
+    rejected = cleaning.quarantine(raw["readings"], raw["maintenance_events"], raw["operator_roster"])
+    return quality.data_quality_counts(spark, raw, rejected, cleaned)
+
+
+def null_measure_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_measure_defaults(raw_readings(spark, folder))
+
+
+def required_field_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.required_field_filter(raw_readings(spark, folder))
+
+
+def non_negative_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.non_negative_filter(raw_readings(spark, folder))
+
+
+def valid_interval_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.valid_interval_filter(raw_events(spark, folder))
+
+
+def label_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.label_value_profile(_raw(spark, folder))
+
+
+def unparseable_time_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unparseable_time_values(_raw(spark, folder))
+
+
+def reading_key_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reading_key_dedup(raw_readings(spark, folder))
+
+
+def latest_operator_record(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.latest_operator_record(raw_roster(spark, folder))
+
+
+def reading_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reading_fingerprints(cleaned_readings(spark, folder))
+
+
+def fingerprint_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.fingerprint_collisions(cleaned_readings(spark, folder))
+
+
+# Fact-based and production reports ------------------------------------------------------------------
+
+def fact_sorted_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_table(spark, folder).orderBy(F.col("order_id").asc_nulls_first())
+
+
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    r, e, o = cleaned_readings(spark, folder), cleaned_events(spark, folder), cleaned_roster(spark, folder)
+    return fact.stage_row_counts(r, e, o, fact.build_fact_table(r, e, o))
+
+
+def oee_by_line_shift(spark: SparkSession, folder: str) -> DataFrame:
+    return production.oee_by_line_shift(fact_table(spark, folder))
+
+
+def operator_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    return production.operator_productivity(fact_table(spark, folder))
+
+
+def breakdown_exposure_by_operator(spark: SparkSession, folder: str) -> DataFrame:
+    return production.breakdown_exposure_by_operator(fact_table(spark, folder))
+
+
+def overdue_maintenance_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return production.overdue_maintenance_readings(fact_table(spark, folder))
+
+
+def production_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    return production.production_by_order(cleaned_readings(spark, folder))
+
+
+def scrap_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return production.scrap_rate_by_product(cleaned_readings(spark, folder))
+
+
+def top_defect_types_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    return production.top_defect_types_per_line(cleaned_readings(spark, folder))
+
+
+def unknown_operator_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return production.unknown_operator_readings(cleaned_readings(spark, folder), cleaned_roster(spark, folder))
+
+
+def energy_per_good_unit_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return production.energy_per_good_unit_daily(cleaned_readings(spark, folder))
+
+
+# Telemetry ------------------------------------------------------------------------------------------
+
+def hourly_line_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.hourly_line_telemetry(cleaned_readings(spark, folder))
+
+
+def telemetry_rolling_mean(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.telemetry_rolling_mean(cleaned_readings(spark, folder))
+
+
+def vibration_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.vibration_outliers(cleaned_readings(spark, folder))
+
+
+def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.reading_gaps(cleaned_readings(spark, folder))
+
+
+def machine_state_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.machine_state_runs(cleaned_readings(spark, folder))
+
+
+def approx_distinct_orders_per_line(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.approx_distinct_orders_per_line(cleaned_readings(spark, folder))
+
+
+def approx_vibration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return telemetry.approx_vibration_quantiles(cleaned_readings(spark, folder))
+
+
+# Maintenance intervals ------------------------------------------------------------------------------
+
+def overlapping_event_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.overlapping_event_pairs(cleaned_events(spark, folder))
+
+
+def event_overlap_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.event_overlap_clusters(cleaned_events(spark, folder))
+
+
+def line_maintenance_minutes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.line_maintenance_minutes_daily(cleaned_events(spark, folder))
+
+
+def events_without_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.events_without_readings(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+
+
+def event_reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.event_reading_coverage(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+
+
+# Roster ---------------------------------------------------------------------------------------------
+
+def roster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.roster_profile(cleaned_roster(spark, folder))
+
+
+def certification_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.certification_counts(cleaned_roster(spark, folder))

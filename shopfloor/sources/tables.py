@@ -18,8 +18,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
+def spread_narrow_scan(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-repartition a scan that yields fewer partitions than the cluster runs tasks at once.
+
+    A large export written as one Parquet row group is read by a single task, which then parses and
+    normalises every row alone. Spreading it first lets the row-level cleaning use every core. Inputs
+    made of many files or row groups already scan in parallel and are returned unchanged, so at scale
+    this adds no shuffle. Hash partitioning on ``keys`` keeps the split deterministic across retries.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *keys)
+
+
 def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, READINGS)
+    """Raw readings, spread over the cluster when the files cannot be split."""
+    return spread_narrow_scan(read_table(spark, folder, READINGS),
+                              ["timestamp", "factory_id", "line_id", "order_id", "product_id"])
 
 
 def raw_events(spark: SparkSession, folder: str) -> DataFrame:
