@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.plans import cleaning, fact, intervals, maintenance, production, quality, roster, telemetry
+from shopfloor.plans import cleaning, fact, intervals, maintenance, models, production, quality, roster, telemetry
 from shopfloor.sources.tables import (
     cleaned_events,
     cleaned_readings,
@@ -271,3 +271,13 @@ def roster_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def certification_counts(spark: SparkSession, folder: str) -> DataFrame:
     return roster.certification_counts(cleaned_roster(spark, folder))
+
+
+# Models ---------------------------------------------------------------------------------------------
+
+def breakdown_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.breakdown_risk_model(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+
+
+def telemetry_state_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.telemetry_state_clusters(cleaned_readings(spark, folder))
