@@ -102,3 +102,47 @@ def event_reading_coverage(readings_clean: DataFrame, events_clean: DataFrame) -
             .join(inside, "event_id", "left").join(chosen, "event_id", "left")
             .select("event_id", F.coalesce("readings_inside", F.lit(0)).cast("bigint").alias("readings_inside"),
                     F.coalesce("readings_chosen", F.lit(0)).cast("bigint").alias("readings_chosen")))
+
+
+# Reference SQL (DuckDB) for the interval reports, used by the tests.
+
+def _events_sql(body: str) -> str:
+    from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE
+    return f"WITH {CLEAN_EVENTS_CTE}{body}"
+
+
+OVERLAPPING_EVENT_PAIRS_SQL = _events_sql("""
+SELECT a.factory_id, a.line_id, a.event_id AS event_id_a, b.event_id AS event_id_b,
+       (epoch_us(least(a.end_ts, b.end_ts)) - epoch_us(greatest(a.start_ts, b.start_ts))) / 60000000.0 AS overlap_min
+FROM clean_maintenance_events a JOIN clean_maintenance_events b
+  ON a.factory_id = b.factory_id AND a.line_id = b.line_id AND a.event_id < b.event_id
+ AND greatest(a.start_ts, b.start_ts) <= least(a.end_ts, b.end_ts)""")
+
+EVENT_OVERLAP_CLUSTERS_SQL = _events_sql("""
+, o AS (SELECT *, max(end_ts) OVER (PARTITION BY factory_id, line_id ORDER BY start_ts, event_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+        FROM clean_maintenance_events),
+k AS (SELECT *, SUM(CASE WHEN reach IS NULL OR start_ts > reach THEN 1 ELSE 0 END)
+                OVER (PARTITION BY factory_id, line_id ORDER BY start_ts, event_id) AS cl FROM o)
+SELECT event_id, factory_id, line_id, MIN(event_id) OVER c AS cluster_id, MIN(start_ts) OVER c AS cluster_start,
+       MAX(end_ts) OVER c AS cluster_end, COUNT(*) OVER c AS cluster_events
+FROM k WINDOW c AS (PARTITION BY factory_id, line_id, cl)""")
+
+LINE_MAINTENANCE_MINUTES_DAILY_SQL = _events_sql("""
+, pieces AS (
+  SELECT factory_id, line_id, CAST(d AS DATE) AS day,
+         greatest(start_ts, d) AS p_start, least(end_ts, d + INTERVAL 1 DAY) AS p_end,
+         coalesce(regexp_matches(reason_norm, 'unplanned|breakdown'), false) AS bd
+  FROM clean_maintenance_events,
+       LATERAL (SELECT unnest(generate_series(CAST(CAST(start_ts AS DATE) AS TIMESTAMP),
+                                              CAST(CAST(end_ts AS DATE) AS TIMESTAMP), INTERVAL 1 DAY)) AS d)),
+m AS (SELECT *, max(p_end) OVER (PARTITION BY factory_id, line_id, day ORDER BY p_start, p_end
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM pieces),
+mb AS (SELECT *, max(p_end) OVER (PARTITION BY factory_id, line_id, day ORDER BY p_start, p_end
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach FROM pieces WHERE bd),
+t AS (SELECT factory_id, line_id, day, SUM(greatest(0, (epoch_us(p_end) - epoch_us(greatest(p_start,
+        coalesce(reach, p_start)))) / 60000000.0)) AS maintenance_min FROM m GROUP BY ALL),
+b AS (SELECT factory_id, line_id, day, SUM(greatest(0, (epoch_us(p_end) - epoch_us(greatest(p_start,
+        coalesce(reach, p_start)))) / 60000000.0)) AS breakdown_min FROM mb GROUP BY ALL)
+SELECT t.factory_id, t.line_id, t.day, t.maintenance_min, coalesce(b.breakdown_min, 0.0) AS breakdown_min
+FROM t LEFT JOIN b USING (factory_id, line_id, day) WHERE t.maintenance_min > 0""")

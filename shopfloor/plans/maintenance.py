@@ -125,3 +125,78 @@ def event_id_conflicts(raw_events: DataFrame) -> DataFrame:
     return (per_content.groupBy("event_id")
             .agg(F.sum("__n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("versions") >= 2))
+
+
+# Reference SQL (DuckDB) for the maintenance reports, used by the tests.
+
+def _events_sql(body: str) -> str:
+    from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE
+    return f"WITH {CLEAN_EVENTS_CTE}\n{body}"
+
+
+_BD = "coalesce(regexp_matches(reason_norm, 'unplanned|breakdown'), false)"
+
+MAINTENANCE_KPI_REPORT_SQL = """
+SELECT SUM(cost_eur) AS total_maintenance_cost, CAST(SUM(downtime_min) AS BIGINT) AS total_downtime_minutes,
+       COUNT(*) AS total_maintenance_events,
+       CAST(SUM(CASE WHEN reason = 'Unplanned Breakdown' THEN 1 ELSE 0 END) AS BIGINT) AS unplanned_breakdowns,
+       AVG(downtime_min) AS avg_downtime_per_event
+FROM maintenance_events WHERE downtime_min >= 0 AND cost_eur >= 0"""
+
+KPI_BY_LINE_SQL = _events_sql(f"""
+SELECT factory_id, line_id, COUNT(*) AS events, CAST(SUM(downtime_min) AS BIGINT) AS downtime_min_total,
+       SUM(cost_eur) AS cost_eur_total, CAST(SUM(CASE WHEN {_BD} THEN 1 ELSE 0 END) AS BIGINT) AS unplanned_events,
+       AVG(downtime_min) AS avg_downtime_min
+FROM clean_maintenance_events GROUP BY ALL""")
+
+KPI_BY_TYPE_AND_REASON_SQL = _events_sql("""
+SELECT maintenance_type_norm, reason_norm, COUNT(*) AS events,
+       CAST(SUM(downtime_min) AS BIGINT) AS downtime_min_total, SUM(cost_eur) AS cost_eur_total
+FROM clean_maintenance_events GROUP BY ALL""")
+
+DAILY_MAINTENANCE_KPIS_SQL = _events_sql(f"""
+SELECT factory_id, CAST(start_ts AS DATE) AS event_date, COUNT(*) AS events,
+       CAST(SUM(downtime_min) AS BIGINT) AS downtime_min_total, SUM(cost_eur) AS cost_eur_total,
+       CAST(SUM(CASE WHEN {_BD} THEN 1 ELSE 0 END) AS BIGINT) AS unplanned_events
+FROM clean_maintenance_events GROUP BY ALL""")
+
+TECHNICIAN_WORKLOAD_SQL = _events_sql("""
+SELECT technician_id, COUNT(*) AS events, CAST(SUM(downtime_min) AS BIGINT) AS downtime_min_total,
+       SUM(cost_eur) AS cost_eur_total, COUNT(DISTINCT (factory_id, line_id)) AS lines
+FROM clean_maintenance_events GROUP BY ALL""")
+
+TOP_COSTLY_EVENTS_SQL = _events_sql("""
+SELECT factory_id, CAST(rank AS INTEGER) AS rank, event_id, line_id, cost_eur, start_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY factory_id ORDER BY cost_eur DESC, event_id DESC) AS rank
+  FROM clean_maintenance_events) WHERE rank <= 5""")
+
+DOWNTIME_MISMATCH_EVENTS_SQL = _events_sql("""
+SELECT event_id, factory_id, line_id, downtime_min, interval_min, downtime_min - interval_min AS difference_min
+FROM (SELECT *, CAST(floor((epoch_us(end_ts) - epoch_us(start_ts)) / 60000000) AS BIGINT) AS interval_min
+      FROM clean_maintenance_events) WHERE downtime_min <> interval_min""")
+
+def _mtbf_sql() -> str:
+    from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE
+    return f"""WITH {CLEAN_EVENTS_CTE},
+bd AS (SELECT * FROM clean_maintenance_events WHERE {_BD}),
+starts AS (SELECT DISTINCT factory_id, line_id, start_ts FROM bd),
+gaps AS (SELECT factory_id, line_id,
+           AVG((epoch_us(start_ts) - epoch_us(prev)) / 3600000000.0) AS mtbf_hours FROM (
+           SELECT *, lag(start_ts) OVER (PARTITION BY factory_id, line_id ORDER BY start_ts) AS prev FROM starts)
+         WHERE prev IS NOT NULL GROUP BY ALL)
+SELECT b.factory_id, b.line_id, COUNT(*) AS breakdowns,
+       AVG((epoch_us(end_ts) - epoch_us(start_ts)) / 60000000.0) AS mttr_min, ANY_VALUE(g.mtbf_hours) AS mtbf_hours
+FROM bd b LEFT JOIN gaps g USING (factory_id, line_id) GROUP BY b.factory_id, b.line_id"""
+
+
+MTBF_MTTR_BY_LINE_SQL = _mtbf_sql()
+
+PARTS_USAGE_COUNTS_SQL = _events_sql("""
+SELECT part_code, COUNT(DISTINCT event_id) AS events, COUNT(DISTINCT (factory_id, line_id)) AS lines FROM (
+  SELECT event_id, factory_id, line_id, trim(unnest(string_split(parts_used, ',')), ' ') AS part_code
+  FROM clean_maintenance_events WHERE parts_used IS NOT NULL) WHERE part_code <> '' GROUP BY ALL""")
+
+EVENT_ID_CONFLICTS_SQL = """
+SELECT event_id, CAST(SUM(n) AS BIGINT) AS rows, COUNT(*) AS versions FROM (
+  SELECT *, COUNT(*) AS n FROM maintenance_events WHERE event_id IS NOT NULL GROUP BY ALL)
+GROUP BY event_id HAVING COUNT(*) >= 2"""

@@ -102,3 +102,58 @@ def overdue_maintenance_readings(fact: DataFrame) -> DataFrame:
                          & (F.col("maintenance_due_date") < utc_date("timestamp")))
     return overdue.groupBy("factory_id", "line_id").agg(
         F.count(F.lit(1)).alias("readings_overdue"), F.min("timestamp").alias("first_overdue"))
+
+
+# Reference SQL (DuckDB) for the production reports, used by the tests.
+
+def _readings_sql(body: str) -> str:
+    from shopfloor.plans.cleaning import CLEAN_READINGS_CTE
+    return f"WITH {CLEAN_READINGS_CTE}\n{body}"
+
+
+def _fact_sql(body: str) -> str:
+    from shopfloor.plans.fact import FACT_TABLE_SQL
+    return f"WITH fact AS ({FACT_TABLE_SQL})\n{body}"
+
+
+PRODUCTION_BY_ORDER_SQL = _readings_sql("""
+SELECT order_id, COUNT(*) AS readings, CAST(SUM(planned_qty) AS BIGINT) AS planned,
+       CAST(SUM(produced_qty) AS BIGINT) AS produced, CAST(SUM(scrap_qty) AS BIGINT) AS scrap,
+       CASE WHEN SUM(planned_qty) <> 0 THEN SUM(produced_qty) / SUM(planned_qty) END AS attainment,
+       MIN(timestamp_ts) AS first_ts, MAX(timestamp_ts) AS last_ts
+FROM clean_readings GROUP BY ALL""")
+
+SCRAP_RATE_BY_PRODUCT_SQL = _readings_sql("""
+SELECT product_id, CAST(SUM(produced_qty) AS BIGINT) AS produced, CAST(SUM(scrap_qty) AS BIGINT) AS scrap,
+       CASE WHEN SUM(produced_qty) <> 0 THEN SUM(scrap_qty) / SUM(produced_qty) END AS scrap_rate
+FROM clean_readings GROUP BY ALL""")
+
+TOP_DEFECT_TYPES_PER_LINE_SQL = _readings_sql("""
+SELECT factory_id, line_id, CAST(rank AS INTEGER) AS rank, defect_type, defects FROM (
+  SELECT *, row_number() OVER (PARTITION BY factory_id, line_id ORDER BY defects DESC, defect_type ASC) AS rank
+  FROM (SELECT factory_id, line_id, defect_type, CAST(SUM(defects_count) AS BIGINT) AS defects
+        FROM clean_readings WHERE defect_type IS NOT NULL AND defect_type <> '' GROUP BY ALL))
+WHERE rank <= 3""")
+
+ENERGY_PER_GOOD_UNIT_DAILY_SQL = _readings_sql("""
+SELECT factory_id, line_id, CAST(timestamp_ts AS DATE) AS day,
+       SUM(CASE WHEN isnan(energy_kwh) THEN NULL ELSE energy_kwh END) AS energy_kwh,
+       CAST(SUM(produced_qty - scrap_qty) AS BIGINT) AS good_units,
+       CASE WHEN SUM(produced_qty - scrap_qty) > 0
+            THEN SUM(CASE WHEN isnan(energy_kwh) THEN NULL ELSE energy_kwh END) / SUM(produced_qty - scrap_qty)
+       END AS kwh_per_good_unit
+FROM clean_readings GROUP BY ALL""")
+
+OEE_BY_LINE_SHIFT_SQL = _fact_sql("""
+SELECT factory_id, line_id, shift, COUNT(*) AS readings, AVG(CASE WHEN isnan(oee) THEN NULL ELSE oee END) AS avg_oee,
+       CAST(SUM(produced_qty) AS BIGINT) AS produced, CAST(SUM(scrap_qty) AS BIGINT) AS scrap
+FROM fact GROUP BY ALL""")
+
+BREAKDOWN_EXPOSURE_BY_OPERATOR_SQL = _fact_sql("""
+SELECT operator_id, COUNT(*) AS readings, CAST(SUM(in_maintenance_window) AS BIGINT) AS in_window,
+       CAST(SUM(is_unplanned_breakdown) AS BIGINT) AS in_breakdown
+FROM fact GROUP BY ALL""")
+
+OVERDUE_MAINTENANCE_READINGS_SQL = _fact_sql("""
+SELECT factory_id, line_id, COUNT(*) AS readings_overdue, MIN(timestamp) AS first_overdue
+FROM fact WHERE maintenance_due_date IS NOT NULL AND maintenance_due_date < CAST(timestamp AS DATE) GROUP BY ALL""")

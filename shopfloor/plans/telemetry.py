@@ -95,3 +95,51 @@ def approx_vibration_quantiles(readings_clean: DataFrame, accuracy: int = 10_000
     q = F.percentile_approx("vibration_mm_s", [0.5, 0.95, 0.99], accuracy)
     return valid.groupBy(*LINE).agg(q.alias("__q")).select(
         *LINE, F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"), F.col("__q")[2].alias("p99"))
+
+
+# Reference SQL (DuckDB) for the telemetry reports, used by the tests.
+
+def _readings_sql(body: str) -> str:
+    from shopfloor.plans.cleaning import CLEAN_READINGS_CTE
+    return f"WITH {CLEAN_READINGS_CTE}{body}"
+
+
+def _fin(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+HOURLY_LINE_TELEMETRY_SQL = _readings_sql(f"""
+SELECT factory_id, line_id, date_trunc('hour', timestamp_ts) AS hour_start, COUNT(*) AS readings,
+       AVG({_fin('vibration_mm_s')}) AS avg_vibration, MAX({_fin('vibration_mm_s')}) AS max_vibration,
+       AVG({_fin('temperature_c')}) AS avg_temperature, AVG({_fin('pressure_bar')}) AS avg_pressure,
+       SUM({_fin('energy_kwh')}) AS energy_kwh
+FROM clean_readings GROUP BY ALL""")
+
+TELEMETRY_ROLLING_MEAN_SQL = _readings_sql(f"""
+SELECT timestamp_ts, factory_id, line_id, order_id, product_id, vibration_mm_s,
+  AVG({_fin('vibration_mm_s')}) OVER w AS vib_mean_15m, COUNT(*) OVER w AS readings_15m
+FROM clean_readings
+WINDOW w AS (PARTITION BY factory_id, line_id ORDER BY timestamp_ts
+             RANGE BETWEEN INTERVAL 15 MINUTES PRECEDING AND CURRENT ROW)""")
+
+VIBRATION_OUTLIERS_SQL = _readings_sql("""
+, v AS (SELECT * FROM clean_readings WHERE vibration_mm_s IS NOT NULL AND NOT isnan(vibration_mm_s)),
+s AS (SELECT factory_id, line_id, AVG(vibration_mm_s) AS m, stddev_samp(vibration_mm_s) AS sd FROM v GROUP BY ALL)
+SELECT timestamp_ts, factory_id, line_id, order_id, product_id, vibration_mm_s, (vibration_mm_s - m) / sd AS z
+FROM v JOIN s USING (factory_id, line_id) WHERE sd > 0 AND abs(vibration_mm_s - m) > 3 * sd""")
+
+READING_GAPS_SQL = _readings_sql("""
+, t AS (SELECT DISTINCT factory_id, line_id, timestamp_ts FROM clean_readings),
+p AS (SELECT *, lag(timestamp_ts) OVER (PARTITION BY factory_id, line_id ORDER BY timestamp_ts) AS prev FROM t)
+SELECT factory_id, line_id, prev AS gap_start, timestamp_ts AS gap_end,
+       (epoch_us(timestamp_ts) - epoch_us(prev)) / 60000000.0 AS gap_min
+FROM p WHERE prev IS NOT NULL AND (epoch_us(timestamp_ts) - epoch_us(prev)) / 60000000.0 > 10""")
+
+MACHINE_STATE_RUNS_SQL = _readings_sql("""
+, s AS (SELECT factory_id, line_id, timestamp_ts, MIN(coalesce(machine_state_norm, 'null')) AS state
+        FROM clean_readings GROUP BY ALL),
+g AS (SELECT *, row_number() OVER (PARTITION BY factory_id, line_id ORDER BY timestamp_ts)
+              - row_number() OVER (PARTITION BY factory_id, line_id, state ORDER BY timestamp_ts) AS grp FROM s)
+SELECT factory_id, line_id, state AS machine_state, MIN(timestamp_ts) AS run_start, MAX(timestamp_ts) AS run_end,
+       COUNT(*) AS instants
+FROM g GROUP BY factory_id, line_id, state, grp""")

@@ -28,9 +28,9 @@ def _norm(v):
     if isinstance(v, bool):
         return int(v)
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
@@ -40,8 +40,26 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (False, f"{x:.5e}")
+    return (x is None, str(x))
+
+
 def _sort(rows: list[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(rows, key=lambda t: tuple(_key(x) for x in t))
+
+
+def _equal(a: tuple, b: tuple) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
 
 
 def assert_same(spark_df, sql: str, folder: str, columns=None) -> int:
@@ -52,5 +70,5 @@ def assert_same(spark_df, sql: str, folder: str, columns=None) -> int:
     a = _sort([tuple(_norm(r[c]) for c in columns) for r in spark_df.select(*columns).collect()])
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"first difference:\n spark {x}\n duck  {y}"
+        assert _equal(x, y), f"first difference:\n spark {x}\n duck  {y}"
     return len(a)
