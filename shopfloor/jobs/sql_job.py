@@ -1,6 +1,6 @@
 """Run one SQL statement from a file over a CSV exposed as a named view, or over a catalog table.
 
-    spark-submit -m shopfloor.jobs.sql_job EVENTS_CSV STATEMENT.sql
+    spark-submit --py-files shopfloor.zip shopfloor/jobs/sql_job.py EVENTS_CSV STATEMENT.sql
 
 The CSV's column types are inferred from its values and the data is named ``maintenance_events``. A
 notebook marker line such as ``%sql`` at the top of the file is ignored, as is a trailing semicolon.
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.sources.csv import read_csv_inferred
 from shopfloor.sql import statement
 
-USAGE = "Usage: spark-submit -m shopfloor.jobs.sql_job <csv_path> <sql_file>"
+USAGE = "Usage: spark-submit --py-files shopfloor.zip shopfloor/jobs/sql_job.py <csv_path> <sql_file>"
 VIEW = "maintenance_events"
 
 
