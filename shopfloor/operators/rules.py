@@ -128,10 +128,20 @@ def _with_raw_defaults(df: DataFrame, rules: RuleSet) -> DataFrame:
     return df.select("*", *[F.col(c).alias(f"__raw_{c}") for c, _ in rules.zero_defaults])
 
 
-def apply_rules(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Clean ``df``: derive, default, filter on every check, then keep one row per key."""
-    staged = derive(_with_raw_defaults(df, rules), rules).where(all_checks_pass(rules))
-    kept = keep_first_per_key(staged, list(rules.key), _tie_break(rules))
+def stage(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Raw rows with derived columns, defaults, kept raw values of defaulted columns and ``__reason``
+    (the first failed check, or null). Cleaned rows and rejected rows can both be taken from it."""
+    return derive(_with_raw_defaults(df, rules), rules).withColumn("__reason", first_failed_check(rules))
+
+
+def apply_rules(df: DataFrame, rules: RuleSet, staged: DataFrame | None = None) -> DataFrame:
+    """Clean ``df``: derive, default, filter on every check, then keep one row per key. ``staged``
+    reuses the output of :func:`stage` for the same rows."""
+    if staged is None:
+        passing = derive(_with_raw_defaults(df, rules), rules).where(all_checks_pass(rules))
+    else:
+        passing = staged.where(F.col("__reason").isNull()).drop("__reason")
+    kept = keep_first_per_key(passing, list(rules.key), _tie_break(rules))
     return kept.drop(*[f"__raw_{c}" for c, _ in rules.zero_defaults])
 
 
@@ -143,7 +153,7 @@ def raw_record(columns: Sequence[str], sources: Sequence[str] | None = None) ->
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def rejected_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
+def rejected_rows(df: DataFrame, rules: RuleSet, staged: DataFrame | None = None) -> DataFrame:
     """Every raw row that :func:`apply_rules` drops, with ``source``, ``reject_reason`` and ``record``.
 
     Rows failing a check carry that check's reason. Rows passing every check but losing the
@@ -152,7 +162,7 @@ def rejected_rows(df: DataFrame, rules: RuleSet) -> DataFrame:
     its key's winner, and a group gives up one copy fewer when it is the winner's.
     """
     raw_cols = list(rules.columns)
-    staged = derive(_with_raw_defaults(df, rules), rules).withColumn("__reason", first_failed_check(rules))
+    staged = stage(df, rules) if staged is None else staged
     failed = staged.where(F.col("__reason").isNotNull()).select(
         F.lit(rules.source).alias("source"), F.col("__reason").alias("reject_reason"),
         raw_record(raw_cols).alias("record"))
