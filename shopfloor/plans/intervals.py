@@ -146,3 +146,19 @@ b AS (SELECT factory_id, line_id, day, SUM(greatest(0, (epoch_us(p_end) - epoch_
         coalesce(reach, p_start)))) / 60000000.0)) AS breakdown_min FROM mb GROUP BY ALL)
 SELECT t.factory_id, t.line_id, t.day, t.maintenance_min, coalesce(b.breakdown_min, 0.0) AS breakdown_min
 FROM t LEFT JOIN b USING (factory_id, line_id, day) WHERE t.maintenance_min > 0""")
+
+
+def _coverage_sql() -> tuple[str, str]:
+    from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE, CLEAN_READINGS_CTE
+    from shopfloor.plans.fact import MATCHES_CTE
+    head = f"WITH {CLEAN_READINGS_CTE},{CLEAN_EVENTS_CTE},{MATCHES_CTE}\n"
+    without = head + """SELECT event_id, factory_id, line_id, start_ts, end_ts FROM clean_maintenance_events
+WHERE event_id NOT IN (SELECT event_id FROM matches WHERE event_id IS NOT NULL)"""
+    coverage = head + """SELECT e.event_id,
+  (SELECT COUNT(*) FROM matches m WHERE m.event_id = e.event_id) AS readings_inside,
+  (SELECT COUNT(*) FROM chosen c WHERE c.event_id = e.event_id) AS readings_chosen
+FROM clean_maintenance_events e"""
+    return without, coverage
+
+
+EVENTS_WITHOUT_READINGS_SQL, EVENT_READING_COVERAGE_SQL = _coverage_sql()

@@ -157,3 +157,23 @@ FROM fact GROUP BY ALL""")
 OVERDUE_MAINTENANCE_READINGS_SQL = _fact_sql("""
 SELECT factory_id, line_id, COUNT(*) AS readings_overdue, MIN(timestamp) AS first_overdue
 FROM fact WHERE maintenance_due_date IS NOT NULL AND maintenance_due_date < CAST(timestamp AS DATE) GROUP BY ALL""")
+
+UNKNOWN_OPERATOR_READINGS_SQL = """WITH {r}, {o}
+SELECT operator_id, COUNT(*) AS readings, MIN(timestamp_ts) AS first_ts, MAX(timestamp_ts) AS last_ts
+FROM clean_readings WHERE operator_id IS NOT NULL
+  AND operator_id NOT IN (SELECT operator_id FROM clean_operator_roster) GROUP BY ALL"""
+
+OPERATOR_PRODUCTIVITY_SQL = _fact_sql("""
+SELECT operator_id, MAX(operator_name) AS operator_name, MAX(operator_team) AS operator_team,
+       MAX(operator_skill_level) AS operator_skill_level, COUNT(*) AS readings,
+       CAST(SUM(produced_qty) AS BIGINT) AS produced, CAST(SUM(scrap_qty) AS BIGINT) AS scrap,
+       AVG(CASE WHEN isnan(oee) THEN NULL ELSE oee END) AS avg_oee
+FROM fact WHERE operator_id IS NOT NULL GROUP BY operator_id""")
+
+
+def _fill_unknown() -> str:
+    from shopfloor.plans.cleaning import CLEAN_READINGS_CTE, CLEAN_ROSTER_CTE
+    return UNKNOWN_OPERATOR_READINGS_SQL.format(r=CLEAN_READINGS_CTE, o=CLEAN_ROSTER_CTE)
+
+
+UNKNOWN_OPERATOR_READINGS_SQL = _fill_unknown()

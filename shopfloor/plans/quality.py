@@ -145,3 +145,60 @@ def fingerprint_collisions(readings_clean: DataFrame) -> DataFrame:
     row count per fingerprint is its key count."""
     return (reading_fingerprints(readings_clean).groupBy("fingerprint")
             .agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= 2))
+
+
+# Reference SQL (DuckDB) for the data-quality views, used by the tests.
+
+def _sql_parts():
+    from shopfloor.plans.cleaning import _duck_date, _duck_norm, _duck_ts
+    return _duck_ts, _duck_date, _duck_norm
+
+
+def _quality_sql() -> dict[str, str]:
+    from shopfloor.plans.cleaning import CLEAN_READINGS_CTE
+    from shopfloor.schemas import EVENTS_COLUMNS, READINGS_COLUMNS, ROSTER_COLUMNS
+    ts, date, norm = _sql_parts()
+    rest = [c for c in READINGS_COLUMNS if c not in ("timestamp", "factory_id", "line_id", "order_id", "product_id")]
+    desc = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
+    roster_rest = ", ".join(f"{c} DESC NULLS LAST" for c in ROSTER_COLUMNS if c != "operator_id")
+    defaults = {"planned_qty": "0", "produced_qty": "0", "scrap_qty": "0", "defects_count": "0", "energy_kwh": "0.0"}
+    nmd = ", ".join(f"CAST(coalesce({c}, {defaults[c]}) AS {'DOUBLE' if c == 'energy_kwh' else 'INTEGER'}) AS {c}"
+                    if c in defaults else c for c in READINGS_COLUMNS)
+    qty_ok = " AND ".join(f"coalesce({c} >= 0, true)" for c in QUANTITIES)
+    labels = [("readings", c, False) for c in ["shift", "machine_state", "downtime_reason", "maintenance_type",
+                                                "workorder_status"]]
+    labels += [("maintenance_events", c, False) for c in ["maintenance_type", "reason", "outcome"]]
+    labels += [("operator_roster", c, False) for c in ["team", "skill_level"]] + [("operator_roster", "name", True)]
+    profile = " UNION ALL ".join(
+        f"SELECT '{s}' AS source, '{c}' AS column_name, {c} AS raw_value, "
+        f"{'trim(' + c + ", ' ')" if trim_only else norm(c)} AS norm_value, COUNT(*) AS rows FROM {s} GROUP BY ALL"
+        for s, c, trim_only in labels)
+    times = [("readings", "timestamp", True), ("readings", "maintenance_due_date", False),
+             ("maintenance_events", "start_time", True), ("maintenance_events", "end_time", True),
+             ("maintenance_events", "next_due_date", False), ("operator_roster", "hire_date", False)]
+    unparse = " UNION ALL ".join(
+        f"SELECT '{s}' AS source, '{c}' AS column_name, {c} AS raw_value, COUNT(*) AS rows FROM {s} "
+        f"WHERE {c} IS NOT NULL AND ({ts(c) if is_ts else date(c)}) IS NULL GROUP BY ALL"
+        for s, c, is_ts in times)
+    return {
+        "null_measure_defaults": f"SELECT {nmd} FROM readings",
+        "required_field_filter": f"SELECT * FROM readings WHERE factory_id IS NOT NULL AND line_id IS NOT NULL "
+                                 f"AND ({ts('timestamp')}) IS NOT NULL",
+        "non_negative_filter": f"SELECT * FROM readings WHERE {qty_ok}",
+        "valid_interval_filter": f"SELECT * FROM (SELECT *, {ts('start_time')} AS start_ts, {ts('end_time')} AS end_ts "
+                                 f"FROM maintenance_events) WHERE end_ts >= start_ts",
+        "reading_key_dedup": f"SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY timestamp, "
+                             f"factory_id, line_id, order_id, product_id ORDER BY {desc}) AS __rn FROM readings) "
+                             f"WHERE __rn = 1",
+        "latest_operator_record": f"SELECT * EXCLUDE (__rn) FROM (SELECT *, row_number() OVER (PARTITION BY "
+                                  f"operator_id ORDER BY hire_date_dt DESC NULLS LAST, {roster_rest}) AS __rn FROM "
+                                  f"(SELECT *, {date('hire_date')} AS hire_date_dt FROM operator_roster)) WHERE __rn = 1",
+        "reading_fingerprints": f"WITH {CLEAN_READINGS_CTE}\nSELECT timestamp_ts, factory_id, line_id, order_id, "
+                                f"product_id, sha256(concat_ws('||', factory_id, line_id, order_id, product_id, "
+                                f"strftime(timestamp_ts, '%Y-%m-%d %H:%M:%S'))) AS fingerprint FROM clean_readings",
+        "label_value_profile": profile,
+        "unparseable_time_values": unparse,
+    }
+
+
+QUALITY_SQL = _quality_sql()
