@@ -13,7 +13,7 @@ from shopfloor.functions.fingerprint import reading_fingerprint
 from shopfloor.functions.text import normalize_label, trim_spaces
 from shopfloor.functions.time import parse_iso_date, parse_utc_timestamp
 from shopfloor.operators.dedup import keep_greatest_per_key, keep_latest_per_key
-from shopfloor.operators.rules import all_checks_pass, derive
+from shopfloor.operators.rules import DUPLICATE_KEY, all_checks_pass, derive, stage
 from shopfloor.plans.cleaning import READINGS_RULES, RULES
 
 QUANTITIES = ["planned_qty", "produced_qty", "scrap_qty", "defects_count"]
@@ -60,24 +60,39 @@ def latest_operator_record(raw_roster: DataFrame) -> DataFrame:
     return keep_latest_per_key(staged, ["operator_id"], "hire_date_dt", tie)
 
 
-def data_quality_counts(spark: SparkSession, raw: dict[str, DataFrame], rejected: DataFrame,
-                        cleaned: dict[str, DataFrame]) -> DataFrame:
-    """Per source: input rows, kept rows and rows dropped by each rule (0 when none)."""
-    counts = None
+def data_quality_counts(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
+    """Per source: input rows, kept rows and rows dropped by each rule (0 when none).
+
+    Counted from one staged pass per source without building the rejected records: rows are grouped by
+    their first failed rule, kept rows are the distinct keys among passing rows (nulls equal), and
+    ``duplicate_key`` is passing rows minus kept rows. Law: input = kept + sum of the reasons.
+    """
+    parts = None
     for source, df in raw.items():
-        part = df.groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(source).alias("source"), F.lit("input").alias("check"), "rows")
-        kept = cleaned[source].groupBy().agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(source).alias("source"), F.lit("kept").alias("check"), "rows")
-        part = part.unionByName(kept)
-        counts = part if counts is None else counts.unionByName(part)
-    dropped = rejected.groupBy("source", F.col("reject_reason").alias("check")).agg(
-        F.count(F.lit(1)).alias("rows"))
+        rules = RULES[source]
+        staged = stage(df, rules)
+        by_reason = staged.groupBy(F.col("__reason").alias("check")).agg(F.count(F.lit(1)).alias("rows"))
+        kept = (staged.where(F.col("__reason").isNull()).select(*rules.key).distinct()
+                .groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("kept").alias("check"), "rows"))
+        tagged = (by_reason.unionByName(kept)
+                  .select(F.lit(source).alias("source"), "check", "rows"))
+        parts = tagged if parts is None else parts.unionByName(tagged)
+    totals = parts.groupBy("source").agg(
+        F.sum(F.when(~F.col("check").eqNullSafe(F.lit("kept")), F.col("rows"))).alias("input"),
+        F.sum(F.when(F.col("check").isNull(), F.col("rows"))).alias("passing"),
+        F.sum(F.when(F.col("check") == "kept", F.col("rows"))).alias("kept"))
+    derived = totals.select("source", F.explode(F.array(
+        F.struct(F.lit("input").alias("check"), F.col("input").alias("rows")),
+        F.struct(F.lit("kept").alias("check"), F.col("kept").alias("rows")),
+        F.struct(F.lit(DUPLICATE_KEY).alias("check"),
+                 (F.coalesce(F.col("passing"), F.lit(0)) - F.col("kept")).alias("rows")))).alias("__r")
+    ).select("source", "__r.check", "__r.rows")
     reasons = spark.createDataFrame(
-        [(s, r) for s in raw for r in RULES[s].reasons()], "source string, check string")
-    all_reasons = (reasons.join(dropped, ["source", "check"], "left")
-                   .select("source", "check", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
-    return counts.unionByName(all_reasons)
+        [(s, c.reason) for s in raw for c in RULES[s].checks], "source string, check string")
+    dropped = parts.where(F.col("check").isNotNull() & (F.col("check") != "kept"))
+    per_rule = (reasons.join(dropped, ["source", "check"], "left")
+                .select("source", "check", F.coalesce("rows", F.lit(0)).alias("rows")))
+    return per_rule.unionByName(derived).select("source", "check", F.col("rows").cast("bigint").alias("rows"))
 
 
 _LABELS = {

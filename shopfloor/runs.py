@@ -116,12 +116,7 @@ def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def data_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
-    raw = _raw(spark, folder)
-    cleaned = {"readings": cleaning.clean_readings(raw["readings"]),
-               "maintenance_events": cleaning.clean_maintenance_events(raw["maintenance_events"]),
-               "operator_roster": cleaning.clean_operator_roster(raw["operator_roster"])}
-    rejected = cleaning.quarantine(raw["readings"], raw["maintenance_events"], raw["operator_roster"])
-    return quality.data_quality_counts(spark, raw, rejected, cleaned)
+    return quality.data_quality_counts(spark, _raw(spark, folder))
 
 
 def null_measure_defaults(spark: SparkSession, folder: str) -> DataFrame:
