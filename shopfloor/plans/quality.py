@@ -171,7 +171,7 @@ def _sql_parts():
 
 def _quality_sql() -> dict[str, str]:
     from shopfloor.plans.cleaning import CLEAN_READINGS_CTE
-    from shopfloor.schemas import EVENTS_COLUMNS, READINGS_COLUMNS, ROSTER_COLUMNS
+    from shopfloor.schemas import READINGS_COLUMNS, ROSTER_COLUMNS
     ts, date, norm = _sql_parts()
     rest = [c for c in READINGS_COLUMNS if c not in ("timestamp", "factory_id", "line_id", "order_id", "product_id")]
     desc = ", ".join(f"{c} DESC NULLS LAST" for c in rest)
