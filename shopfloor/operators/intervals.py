@@ -58,6 +58,24 @@ def _prepare(points: DataFrame, intervals: DataFrame, on: Sequence[str], ts: str
     return p, iv, cond, renamed
 
 
+def _split_long(intervals: DataFrame, start: str, end: str, long_minutes: int):
+    span = F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
+    is_long = F.coalesce(span > F.lit(long_minutes * 60_000_000), F.lit(False))
+    return intervals.where(~is_long), intervals.where(is_long)
+
+
+def _long_matches(points: DataFrame, long_iv: DataFrame, on: Sequence[str], ts: str, start: str,
+                  end: str) -> DataFrame:
+    """Inner join of points with long intervals on the keys alone, range test as a residual."""
+    iv = long_iv.select(*[F.col(c).alias(_IV + c) if c in on else F.col(c) for c in long_iv.columns])
+    cond = None
+    for c in on:
+        term = F.col(c) == F.col(_IV + c)
+        cond = term if cond is None else cond & term
+    cond = cond & (F.col(start) <= F.col(ts)) & (F.col(ts) <= F.col(end))
+    return points.join(iv, cond, "inner").drop(*[_IV + c for c in on])
+
+
 def interval_matches(
     points: DataFrame,
     intervals: DataFrame,
@@ -69,6 +87,7 @@ def interval_matches(
     bin_minutes: int | None = 60,
     salt: int = 1,
     point_key: Sequence[str] | None = None,
+    long_minutes: int | None = None,
 ) -> DataFrame:
     """Pair each point with every interval on the same ``on`` keys whose closed ``[start, end]`` holds
     ``ts``. With ``how='left'`` a point without such an interval appears once with null interval columns.
@@ -76,7 +95,22 @@ def interval_matches(
     ``intervals`` must not share column names with ``points`` apart from the ``on`` keys. Intervals with
     a null bound never match. ``bin_minutes=None`` joins on the keys alone with the range test as a
     residual filter (the plain form, kept for comparison).
+
+    ``long_minutes`` bounds the bin expansion: intervals longer than that are not binned but joined on
+    the keys alone (few per line in practice, so the residual work stays small) and their matches are
+    added to the binned ones; with ``how='left'`` a point keeps its null row only when neither path
+    matched it, which takes one more shuffle on ``point_key``.
     """
+    if long_minutes is not None and bin_minutes is not None:
+        short_iv, long_iv = _split_long(intervals, start, end, long_minutes)
+        binned = interval_matches(points, short_iv, on, ts, start, end, how, bin_minutes, salt, point_key)
+        both = binned.unionByName(_long_matches(points, long_iv, on, ts, start, end))
+        if how != "left":
+            return both
+        key = list(point_key or [ts, *on])
+        w = Window.partitionBy(*key)
+        flagged = both.withColumn("__matched", F.count(F.col(start)).over(w))
+        return flagged.where(F.col(start).isNotNull() | (F.col("__matched") == 0)).drop("__matched")
     p, iv, cond, renamed = _prepare(points, intervals, on, ts, start, end, bin_minutes, salt, point_key)
     joined = p.join(iv, cond, how)
     return joined.drop(*[_IV + c for c in renamed], BIN, SALT)
@@ -93,6 +127,7 @@ def latest_containing(
     tie: str,
     bin_minutes: int = 60,
     salt: int = 1,
+    long_minutes: int | None = None,
 ) -> DataFrame:
     """For each point, the containing interval with the greatest ``start`` (ties to the greatest ``tie``),
     or null interval columns when none contains it. Containment is tested before ranking, so a later
@@ -101,7 +136,17 @@ def latest_containing(
     ``point_key`` must identify a point. The ranking window is partitioned by the join keys plus the
     point key, which the join output is already partitioned by (hash on keys, bin and salt after a
     sort-merge join, or the points' own partitioning after a broadcast join), so it adds no shuffle.
+    With ``long_minutes`` (see :func:`interval_matches`) the long intervals' matches are ranked together
+    with the binned ones, which costs one shuffle on the point key.
     """
+    if long_minutes is not None:
+        short_iv, long_iv = _split_long(intervals, start, end, long_minutes)
+        p, iv, cond, renamed = _prepare(points, short_iv, on, ts, start, end, bin_minutes, salt, point_key)
+        binned = p.join(iv, cond, "left").drop(*[_IV + c for c in renamed], BIN, SALT)
+        both = binned.unionByName(_long_matches(points, long_iv, on, ts, start, end))
+        w = Window.partitionBy(*list(dict.fromkeys([*on, *point_key]))).orderBy(
+            F.col(start).desc_nulls_last(), F.col(tie).desc_nulls_last())
+        return both.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
     p, iv, cond, renamed = _prepare(points, intervals, on, ts, start, end, bin_minutes, salt, point_key)
     joined = p.join(iv, cond, "left")
     part = list(dict.fromkeys([*on, BIN, *([SALT] if salt > 1 else []), *point_key]))

@@ -84,12 +84,15 @@ def reading_event_matches(readings_clean: DataFrame, events_clean: DataFrame, sa
 
 
 def attach_latest_event(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1,
-                        event_columns: dict[str, str] | None = None) -> DataFrame:
-    """Readings with the columns of their latest-starting containing event (``__e_*``), or nulls."""
+                        event_columns: dict[str, str] | None = None,
+                        long_minutes: int | None = None) -> DataFrame:
+    """Readings with the columns of their latest-starting containing event (``__e_*``), or nulls.
+    ``long_minutes`` sends events longer than that through an unbinned join (see the interval
+    operators)."""
     cols = event_columns or _EVENT_COLUMNS
     return latest_containing(
         readings_clean, _event_side(events_clean, cols), LINE, READING_KEY, "timestamp_ts",
-        "__e_start_ts", "__e_end_ts", "__e_event_id", salt=salt)
+        "__e_start_ts", "__e_end_ts", "__e_event_id", salt=salt, long_minutes=long_minutes)
 
 
 def latest_containing_event(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1) -> DataFrame:
@@ -112,9 +115,10 @@ def maintenance_window_flags(readings_clean: DataFrame, events_clean: DataFrame,
 
 
 def build_fact_table(readings_clean: DataFrame, events_clean: DataFrame, roster_clean: DataFrame,
-                     salt: int = 1) -> DataFrame:
-    """The 43-column fact table from the three cleaned inputs."""
-    with_event = attach_latest_event(readings_clean, events_clean, salt)
+                     salt: int = 1, long_minutes: int | None = None) -> DataFrame:
+    """The 43-column fact table from the three cleaned inputs. ``salt`` splits hot (line, hour) bins;
+    ``long_minutes`` bounds the bin expansion of very long events."""
+    with_event = attach_latest_event(readings_clean, events_clean, salt, long_minutes=long_minutes)
     enriched = with_event.join(operator_dimension(roster_clean), "operator_id", "left")
     return enriched.select(
         F.col("timestamp_ts").alias("timestamp"),
@@ -217,3 +221,12 @@ def stage_row_counts(readings_clean: DataFrame, events_clean: DataFrame, roster_
     return parts.groupBy().agg(*[
         F.max(F.when(F.col("k") == tag, F.col("n"))).alias(tag)
         for tag in ("readings_clean", "events_clean", "operators_clean", "fact_rows")])
+
+
+def long_event_minutes(events_clean: DataFrame, bin_minutes: int = 60, max_bins: int = 48) -> int | None:
+    """The threshold to pass as ``long_minutes`` when some event spans more than ``max_bins`` bins, else
+    None. One aggregate over the (small) cleaned events; the answer is a single number."""
+    limit = bin_minutes * max_bins
+    span = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(60_000_000.0)
+    longest = events_clean.agg(F.max(span).alias("m")).first()["m"]
+    return limit if longest is not None and longest > limit else None

@@ -42,8 +42,9 @@ def rejected_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # Fact -----------------------------------------------------------------------------------------------
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
-    return fact.build_fact_table(cleaned_readings(spark, folder), cleaned_events(spark, folder),
-                                 cleaned_roster(spark, folder))
+    events = cleaned_events(spark, folder)
+    return fact.build_fact_table(cleaned_readings(spark, folder), events, cleaned_roster(spark, folder),
+                                 long_minutes=fact.long_event_minutes(events))
 
 
 def operator_dimension(spark: SparkSession, folder: str) -> DataFrame:

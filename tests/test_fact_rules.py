@@ -110,3 +110,27 @@ def test_fact_unchanged_by_repartitioning(spark, sf001):
 def test_reading_time_parsed_as_utc(spark):
     fact = _fact(spark, [R.reading("2026-03-02 08:30:00")], [])
     assert fact.collect()[0].timestamp == dt.datetime(2026, 3, 2, 8, 30)
+
+
+def test_long_interval_path_equals_plain_join(spark, sf001):
+    from shopfloor.sources.tables import cleaned_events, cleaned_readings, cleaned_roster
+    r = cleaned_readings(spark, sf001).select(*READING_KEY)
+    e = cleaned_events(spark, sf001).select("factory_id", "line_id", "event_id", "start_ts", "end_ts")
+    args = (r, e, ["factory_id", "line_id"], "timestamp_ts", "start_ts", "end_ts")
+    plain = interval_matches(*args, bin_minutes=None)
+    for how in ("left", "inner"):
+        split = interval_matches(*args, how=how, long_minutes=60, point_key=READING_KEY)
+        want = plain if how == "left" else plain.where("event_id IS NOT NULL")
+        assert split.exceptAll(want).count() == 0 and want.exceptAll(split).count() == 0
+    full = build_fact_table(cleaned_readings(spark, sf001), cleaned_events(spark, sf001), cleaned_roster(spark, sf001))
+    split_fact = build_fact_table(cleaned_readings(spark, sf001), cleaned_events(spark, sf001),
+                                  cleaned_roster(spark, sf001), long_minutes=60)
+    assert full.exceptAll(split_fact).count() == 0 and split_fact.exceptAll(full).count() == 0
+
+
+def test_long_event_on_small_rows(spark):
+    fact = _fact(spark, [R.reading("2026-03-05 12:00:00", order="A"), R.reading("2026-03-02 08:30:00", order="B")],
+                 [R.event("LONG", "2026-03-01 00:00:00", "2026-03-20 00:00:00"),
+                  R.event("E1", "2026-03-02 08:00:00", "2026-03-02 09:00:00")])
+    got = {r.order_id: r.maintenance_event_id for r in fact.collect()}
+    assert got == {"A": "LONG", "B": "E1"}
