@@ -171,11 +171,12 @@ def rejected_rows(df: DataFrame, rules: RuleSet, staged: DataFrame | None = None
     key = list(rules.key)
     rank_cols = list(dict.fromkeys(
         key + rules.order_columns() + [f"__raw_{c}" for c, _ in rules.zero_defaults]))
-    rec = [f"__rec_{c}" for c in raw_cols]
-    groups = (passing
-              .select(*rank_cols, *[F.col(c).alias(r) for c, r in zip(raw_cols, rec)])
-              .groupBy(*rank_cols, *rec)
-              .agg(F.count(F.lit(1)).alias("__copies")))
+    # Identical raw rows are counted together; ranking columns are functions of the raw columns, so
+    # they are derived again on the (far fewer) grouped rows instead of being grouped on.
+    defaulted = {c for c, _ in rules.zero_defaults}
+    raw_values = [F.col(f"__raw_{c}").alias(c) if c in defaulted else F.col(c) for c in raw_cols]
+    counted = passing.select(*raw_values).groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("__copies"))
+    groups = derive(_with_raw_defaults(counted, rules), rules)
     others = [c for c in rank_cols if c not in key]
     winners = keep_first_per_key(passing.select(*rank_cols), key, _tie_break(rules)).select(
         *[F.col(c).alias(f"__win_{c}") for c in rank_cols])
@@ -189,7 +190,7 @@ def rejected_rows(df: DataFrame, rules: RuleSet, staged: DataFrame | None = None
     lost = (F.col("__copies") - F.when(won, 1).otherwise(0)).cast("int")
     dupes = (groups.join(winners, on, "left")
              .where(lost > 0)
-             .select(F.explode(F.array_repeat(raw_record(raw_cols, rec), lost)).alias("record"))
+             .select(F.explode(F.array_repeat(raw_record(raw_cols), lost)).alias("record"))
              .select(F.lit(rules.source).alias("source"), F.lit(DUPLICATE_KEY).alias("reject_reason"),
                      "record"))
     return failed.unionByName(dupes)
