@@ -110,7 +110,7 @@ def quarantine(readings: DataFrame, events: DataFrame, roster: DataFrame) -> Dat
             .unionByName(rejected_rows(roster, ROSTER_RULES)))
 
 
-# Reference SQL (DuckDB) for the cleaners, used by the tests as an independent statement of the rules.
+# Independent SQL statements (DuckDB) for the cleaners, used by the tests as an independent statement of the rules.
 # Each *_CTE fragment defines one cleaned relation; the *_SQL constants select from it.
 
 def _duck_ts(c: str) -> str:

@@ -160,7 +160,7 @@ def build_fact_table(readings_clean: DataFrame, events_clean: DataFrame, roster_
     )
 
 
-# Reference SQL (DuckDB) for the fact table and its parts, used by the tests.
+# Independent SQL statements (DuckDB) for the fact table and its parts, used by the tests.
 
 def _clean_ctes() -> str:
     from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE, CLEAN_READINGS_CTE, CLEAN_ROSTER_CTE

@@ -104,7 +104,7 @@ def event_reading_coverage(readings_clean: DataFrame, events_clean: DataFrame) -
                     F.coalesce("readings_chosen", F.lit(0)).cast("bigint").alias("readings_chosen")))
 
 
-# Reference SQL (DuckDB) for the interval reports, used by the tests.
+# Independent SQL statements (DuckDB) for the interval reports, used by the tests.
 
 def _events_sql(body: str) -> str:
     from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE

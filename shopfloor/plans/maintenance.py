@@ -127,7 +127,7 @@ def event_id_conflicts(raw_events: DataFrame) -> DataFrame:
             .where(F.col("versions") >= 2))
 
 
-# Reference SQL (DuckDB) for the maintenance reports, used by the tests.
+# Independent SQL statements (DuckDB) for the maintenance reports, used by the tests.
 
 def _events_sql(body: str) -> str:
     from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE

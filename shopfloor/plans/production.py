@@ -104,7 +104,7 @@ def overdue_maintenance_readings(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("readings_overdue"), F.min("timestamp").alias("first_overdue"))
 
 
-# Reference SQL (DuckDB) for the production reports, used by the tests.
+# Independent SQL statements (DuckDB) for the production reports, used by the tests.
 
 def _readings_sql(body: str) -> str:
     from shopfloor.plans.cleaning import CLEAN_READINGS_CTE

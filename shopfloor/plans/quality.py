@@ -162,7 +162,7 @@ def fingerprint_collisions(readings_clean: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") >= 2))
 
 
-# Reference SQL (DuckDB) for the data-quality views, used by the tests.
+# Independent SQL statements (DuckDB) for the data-quality views, used by the tests.
 
 def _sql_parts():
     from shopfloor.plans.cleaning import _duck_date, _duck_norm, _duck_ts

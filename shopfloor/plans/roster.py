@@ -21,7 +21,7 @@ def certification_counts(roster_clean: DataFrame) -> DataFrame:
     return codes.groupBy("certification").agg(F.count_distinct("operator_id").alias("operators"))
 
 
-# Reference SQL (DuckDB) for the roster reports, used by the tests.
+# Independent SQL statements (DuckDB) for the roster reports, used by the tests.
 
 def _roster_sql(body: str) -> str:
     from shopfloor.plans.cleaning import CLEAN_ROSTER_CTE

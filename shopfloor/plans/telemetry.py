@@ -97,7 +97,7 @@ def approx_vibration_quantiles(readings_clean: DataFrame, accuracy: int = 10_000
         *LINE, F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"), F.col("__q")[2].alias("p99"))
 
 
-# Reference SQL (DuckDB) for the telemetry reports, used by the tests.
+# Independent SQL statements (DuckDB) for the telemetry reports, used by the tests.
 
 def _readings_sql(body: str) -> str:
     from shopfloor.plans.cleaning import CLEAN_READINGS_CTE
