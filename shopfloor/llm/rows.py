@@ -7,9 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfloor.llm.staging import staged
+
 #: A word is a run of anything but ASCII white space; ``bytes.split()`` cuts at the same six characters.
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNKS = 1024
+#: Parts that a group is cut into: so many in all, or in each band.
+CHUNKS, BAND_CHUNKS = 1024, 32
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
@@ -30,7 +33,7 @@ def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], ba
     """
     keyed = df.withColumn("__chunk", F.struct(
         F.struct(*by).alias("by"), (F.lit(0) if band is None else band).alias("band"),
-        F.pmod(F.xxhash64(*order), F.lit(CHUNKS)).alias("part")))
+        F.pmod(F.xxhash64(*order), F.lit(CHUNKS if band is None else BAND_CHUNKS)).alias("part")))
     earlier = Window.partitionBy("__chunk.by").orderBy("__chunk.band", "__chunk.part").rowsBetween(
         Window.unboundedPreceding, -1)
     first = keyed.groupBy("__chunk").agg(F.count(F.lit(1)).alias("__rows")).select(
@@ -57,6 +60,7 @@ def all_but_first(rows: DataFrame) -> DataFrame:
 
     ``rows`` has one row per ``group`` and ``key``, and ``n``, the number of rows behind it.
     """
-    first = rows.groupBy("group").agg(F.min(F.struct(F.col("key.id").isNull(), "key")).alias("first"))
+    # Staged, so that Spark may split a large group over several tasks of the join.
+    first = staged(rows.groupBy("group").agg(F.min(F.struct(F.col("key.id").isNull(), "key")).alias("first")))
     keyed = rows.join(first, "group").withColumn("keep_one", F.col("key") == F.col("first.key"))
     return keyed.where("not keep_one or n > 1").select("key", "keep_one")
