@@ -2,13 +2,13 @@
 
 Spark evaluates a range predicate such as ``start <= ts <= end`` only as a residual filter on an
 equi-join, so joining readings to maintenance windows on the line alone compares every reading of a line
-with every window of that line. These operators add a time bin to the equality keys instead: each
-interval is expanded into the bins it touches (``explode(sequence(...))``), each point gets the one bin it
-falls in, and the exact closed-interval test runs only on pairs that share a bin. A (point, interval) pair
-meets in exactly one bin, so no deduplication is needed afterwards.
+with every window of that line. These operators add a time bin to the equality keys instead: each point
+falls in one bin, each interval is matched with the bins of its line that hold any point, and the exact
+closed-interval test runs only on pairs that share a bin. A (point, interval) pair meets in exactly one
+bin, so no deduplication is needed afterwards.
 
-Expansion costs one narrow row per interval and bin; with one-hour bins a three-hour window becomes four
-rows. Intervals are usually far fewer than points, so this is cheap next to the points. A bin carrying a
+An interval costs one narrow row per occupied bin it touches, however long it is: one that never ends
+still touches only hours with data. The occupied bins are one small row per line and hour. A bin carrying a
 large share of the points (a hot line and hour) can be split with ``salt``: points are spread over
 ``salt`` sub-buckets by a hash of their key and every interval row is repeated once per sub-bucket.
 
@@ -34,16 +34,32 @@ def point_bin(ts: Column, bin_minutes: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bin_minutes * 60_000_000)).cast("long")
 
 
+def occupied_bins(points: DataFrame, on: Sequence[str], ts: str | Column, bin_minutes: int = 60) -> DataFrame:
+    """The distinct keys and time bins of ``points``."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return points.select(*on, point_bin(ts, bin_minutes).alias(BIN)).distinct()
+
+
+def over_bins(intervals: DataFrame, bins: DataFrame, on: Sequence[str], start: str, end: str,
+              bin_minutes: int = 60) -> DataFrame:
+    """Each interval once for every one of ``bins`` with its keys that it touches, as column ``__bin``."""
+    side = bins.select(*[F.col(c).alias(f"__b_{c}") for c in on], BIN)
+    touched = F.col(BIN).between(point_bin(F.col(start), bin_minutes), point_bin(F.col(end), bin_minutes))
+    for c in on:
+        touched = touched & (F.col(c) == F.col(f"__b_{c}"))
+    return intervals.join(side, touched).drop(*[f"__b_{c}" for c in on])
+
+
 def _prepare(points: DataFrame, intervals: DataFrame, on: Sequence[str], ts: str, start: str, end: str,
-             bin_minutes: int | None, salt: int, point_key: Sequence[str] | None):
+             bin_minutes: int | None, salt: int, point_key: Sequence[str] | None, bins: DataFrame | None):
     binned = bin_minutes is not None
     p = points.withColumn(BIN, point_bin(F.col(ts), bin_minutes) if binned else F.lit(0).cast("long"))
     if salt > 1:
         key_cols = [F.col(c) for c in (point_key or [ts, *on])]
         p = p.withColumn(SALT, F.pmod(F.xxhash64(*key_cols), F.lit(salt)).cast("int"))
     if binned:
-        iv = intervals.withColumn(BIN, F.explode(
-            F.sequence(point_bin(F.col(start), bin_minutes), point_bin(F.col(end), bin_minutes))))
+        bins = occupied_bins(points, on, ts, bin_minutes) if bins is None else bins
+        iv = over_bins(intervals, bins, on, start, end, bin_minutes)
     else:
         iv = intervals.withColumn(BIN, F.lit(0).cast("long"))
     if salt > 1:
@@ -58,24 +74,6 @@ def _prepare(points: DataFrame, intervals: DataFrame, on: Sequence[str], ts: str
     return p, iv, cond, renamed
 
 
-def _split_long(intervals: DataFrame, start: str, end: str, long_minutes: int):
-    span = F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))
-    is_long = F.coalesce(span > F.lit(long_minutes * 60_000_000), F.lit(False))
-    return intervals.where(~is_long), intervals.where(is_long)
-
-
-def _long_matches(points: DataFrame, long_iv: DataFrame, on: Sequence[str], ts: str, start: str,
-                  end: str) -> DataFrame:
-    """Inner join of points with long intervals on the keys alone, range test as a residual."""
-    iv = long_iv.select(*[F.col(c).alias(_IV + c) if c in on else F.col(c) for c in long_iv.columns])
-    cond = None
-    for c in on:
-        term = F.col(c) == F.col(_IV + c)
-        cond = term if cond is None else cond & term
-    cond = cond & (F.col(start) <= F.col(ts)) & (F.col(ts) <= F.col(end))
-    return points.join(iv, cond, "inner").drop(*[_IV + c for c in on])
-
-
 def interval_matches(
     points: DataFrame,
     intervals: DataFrame,
@@ -87,7 +85,7 @@ def interval_matches(
     bin_minutes: int | None = 60,
     salt: int = 1,
     point_key: Sequence[str] | None = None,
-    long_minutes: int | None = None,
+    bins: DataFrame | None = None,
 ) -> DataFrame:
     """Pair each point with every interval on the same ``on`` keys whose closed ``[start, end]`` holds
     ``ts``. With ``how='left'`` a point without such an interval appears once with null interval columns.
@@ -96,22 +94,10 @@ def interval_matches(
     a null bound never match. ``bin_minutes=None`` joins on the keys alone with the range test as a
     residual filter (the plain form, kept for comparison).
 
-    ``long_minutes`` bounds the bin expansion: intervals longer than that are not binned but joined on
-    the keys alone (few per line in practice, so the residual work stays small) and their matches are
-    added to the binned ones; with ``how='left'`` a point keeps its null row only when neither path
-    matched it, which takes one more shuffle on ``point_key``.
+    ``bins`` may name the occupied bins (see :func:`occupied_bins`, same ``bin_minutes``) where they are
+    cheaper to find than from ``points``; bins without points do no harm.
     """
-    if long_minutes is not None and bin_minutes is not None:
-        short_iv, long_iv = _split_long(intervals, start, end, long_minutes)
-        binned = interval_matches(points, short_iv, on, ts, start, end, how, bin_minutes, salt, point_key)
-        both = binned.unionByName(_long_matches(points, long_iv, on, ts, start, end))
-        if how != "left":
-            return both
-        key = list(point_key or [ts, *on])
-        w = Window.partitionBy(*key)
-        flagged = both.withColumn("__matched", F.count(F.col(start)).over(w))
-        return flagged.where(F.col(start).isNotNull() | (F.col("__matched") == 0)).drop("__matched")
-    p, iv, cond, renamed = _prepare(points, intervals, on, ts, start, end, bin_minutes, salt, point_key)
+    p, iv, cond, renamed = _prepare(points, intervals, on, ts, start, end, bin_minutes, salt, point_key, bins)
     joined = p.join(iv, cond, how)
     return joined.drop(*[_IV + c for c in renamed], BIN, SALT)
 
@@ -127,7 +113,7 @@ def latest_containing(
     tie: str,
     bin_minutes: int = 60,
     salt: int = 1,
-    long_minutes: int | None = None,
+    bins: DataFrame | None = None,
 ) -> DataFrame:
     """For each point, the containing interval with the greatest ``start`` (ties to the greatest ``tie``),
     or null interval columns when none contains it. Containment is tested before ranking, so a later
@@ -136,18 +122,9 @@ def latest_containing(
     ``point_key`` must identify a point. The ranking window is partitioned by the join keys plus the
     point key, which the join output is already partitioned by (hash on keys, bin and salt after a
     sort-merge join, or the points' own partitioning after a broadcast join), so it adds no shuffle.
-    With ``long_minutes`` (see :func:`interval_matches`) the long intervals' matches are ranked together
-    with the binned ones, which costs one shuffle on the point key.
+    ``bins``: see :func:`interval_matches`.
     """
-    if long_minutes is not None:
-        short_iv, long_iv = _split_long(intervals, start, end, long_minutes)
-        p, iv, cond, renamed = _prepare(points, short_iv, on, ts, start, end, bin_minutes, salt, point_key)
-        binned = p.join(iv, cond, "left").drop(*[_IV + c for c in renamed], BIN, SALT)
-        both = binned.unionByName(_long_matches(points, long_iv, on, ts, start, end))
-        w = Window.partitionBy(*list(dict.fromkeys([*on, *point_key]))).orderBy(
-            F.col(start).desc_nulls_last(), F.col(tie).desc_nulls_last())
-        return both.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
-    p, iv, cond, renamed = _prepare(points, intervals, on, ts, start, end, bin_minutes, salt, point_key)
+    p, iv, cond, renamed = _prepare(points, intervals, on, ts, start, end, bin_minutes, salt, point_key, bins)
     joined = p.join(iv, cond, "left")
     part = list(dict.fromkeys([*on, BIN, *([SALT] if salt > 1 else []), *point_key]))
     w = Window.partitionBy(*part).orderBy(F.col(start).desc_nulls_last(), F.col(tie).desc_nulls_last())

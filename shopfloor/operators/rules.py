@@ -13,7 +13,7 @@ of the one-row-per-key choice.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from shopfloor.functions.time import parse_iso_date, parse_utc_timestamp
 from shopfloor.operators.dedup import descending_nulls_last, keep_first_per_key
 
 DUPLICATE_KEY = "duplicate_key"
+#: Copies of one repeated row that are written out together.
+PART = 10_000
 
 _DERIVERS = {
     "timestamp": parse_utc_timestamp,
@@ -75,7 +77,6 @@ class RuleSet:
     checks: tuple[Check, ...]
     key: tuple[str, ...]
     latest: str | None = None
-    key_columns_raw: tuple[str, ...] = field(default=())
 
     def reasons(self) -> list[str]:
         return [c.reason for c in self.checks] + [DUPLICATE_KEY]
@@ -162,10 +163,12 @@ def rejected_rows(df: DataFrame, rules: RuleSet, staged: DataFrame | None = None
     its key's winner, and a group gives up one copy fewer when it is the winner's.
     """
     raw_cols = list(rules.columns)
+    defaulted = {c for c, _ in rules.zero_defaults}
+    record = raw_record(raw_cols, [f"__raw_{c}" if c in defaulted else c for c in raw_cols])
     staged = stage(df, rules) if staged is None else staged
     failed = staged.where(F.col("__reason").isNotNull()).select(
         F.lit(rules.source).alias("source"), F.col("__reason").alias("reject_reason"),
-        raw_record(raw_cols).alias("record"))
+        record.alias("record"))
 
     passing = staged.where(F.col("__reason").isNull()).drop("__reason")
     key = list(rules.key)
@@ -173,7 +176,6 @@ def rejected_rows(df: DataFrame, rules: RuleSet, staged: DataFrame | None = None
         key + rules.order_columns() + [f"__raw_{c}" for c, _ in rules.zero_defaults]))
     # Identical raw rows are counted together; ranking columns are functions of the raw columns, so
     # they are derived again on the (far fewer) grouped rows instead of being grouped on.
-    defaulted = {c for c, _ in rules.zero_defaults}
     raw_values = [F.col(f"__raw_{c}").alias(c) if c in defaulted else F.col(c) for c in raw_cols]
     counted = passing.select(*raw_values).groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("__copies"))
     groups = derive(_with_raw_defaults(counted, rules), rules)
@@ -187,10 +189,12 @@ def rejected_rows(df: DataFrame, rules: RuleSet, staged: DataFrame | None = None
     won = F.lit(True)
     for c in others:
         won = won & F.col(c).eqNullSafe(F.col(f"__win_{c}"))
-    lost = (F.col("__copies") - F.when(won, 1).otherwise(0)).cast("int")
-    dupes = (groups.join(winners, on, "left")
-             .where(lost > 0)
-             .select(F.explode(F.array_repeat(raw_record(raw_cols), lost)).alias("record"))
+    lost = (F.col("__copies") - F.when(won, 1).otherwise(0))
+    # A row repeated very often is written out in parts by many tasks, never as one array.
+    counts = groups.join(winners, on, "left").select(record.alias("record"), lost.alias("lost")).where("lost > 0")
+    parts = counts.select("record", "lost", F.explode(F.sequence(F.lit(0).cast("long"), F.col("lost") - 1, F.lit(PART).cast("long"))).alias("at"))
+    dupes = (parts.repartition("record", "at")
+             .select("record", F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.lit(PART), F.col("lost") - F.col("at")))))
              .select(F.lit(rules.source).alias("source"), F.lit(DUPLICATE_KEY).alias("reject_reason"),
                      "record"))
     return failed.unionByName(dupes)

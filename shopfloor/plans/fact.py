@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.operators.intervals import interval_matches, latest_containing
+from shopfloor.functions.time import parse_utc_timestamp
+from shopfloor.operators.intervals import interval_matches, latest_containing, occupied_bins
 from shopfloor.schemas import READING_KEY
 
 BREAKDOWN_PATTERN = "unplanned|breakdown"
@@ -74,39 +75,47 @@ def _event_side(events_clean: DataFrame, columns: dict[str, str]) -> DataFrame:
     return events_clean.select(*LINE, *[F.col(src).alias(dst) for src, dst in columns.items()])
 
 
-def reading_event_matches(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1) -> DataFrame:
-    """Every (reading, containing event) pair on the same line; unmatched readings once with nulls."""
+def reading_hours(readings: DataFrame) -> DataFrame:
+    """The lines and hours with any raw reading: three columns of the scan, so far cheaper to find than from
+    the cleaned readings."""
+    return occupied_bins(readings, LINE, parse_utc_timestamp(F.col("timestamp")))
+
+
+def reading_event_matches(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1,
+                          hours: DataFrame | None = None) -> DataFrame:
+    """Every (reading, containing event) pair on the same line; unmatched readings once with nulls.
+    ``hours``, here and below: the result of :func:`reading_hours`, if the raw readings are at hand."""
     cols = {"event_id": "__e_event_id", "start_ts": "__e_start_ts", "end_ts": "__e_end_ts"}
     m = interval_matches(
         readings_clean.select(*READING_KEY), _event_side(events_clean, cols), LINE, "timestamp_ts",
-        "__e_start_ts", "__e_end_ts", how="left", salt=salt, point_key=READING_KEY)
+        "__e_start_ts", "__e_end_ts", how="left", salt=salt, point_key=READING_KEY, bins=hours)
     return m.select(*READING_KEY, *[F.col(dst).alias(src) for src, dst in cols.items()])
 
 
 def attach_latest_event(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1,
                         event_columns: dict[str, str] | None = None,
-                        long_minutes: int | None = None) -> DataFrame:
-    """Readings with the columns of their latest-starting containing event (``__e_*``), or nulls.
-    ``long_minutes`` sends events longer than that through an unbinned join (see the interval
-    operators)."""
+                        hours: DataFrame | None = None) -> DataFrame:
+    """Readings with the columns of their latest-starting containing event (``__e_*``), or nulls."""
     cols = event_columns or _EVENT_COLUMNS
     return latest_containing(
         readings_clean, _event_side(events_clean, cols), LINE, READING_KEY, "timestamp_ts",
-        "__e_start_ts", "__e_end_ts", "__e_event_id", salt=salt, long_minutes=long_minutes)
+        "__e_start_ts", "__e_end_ts", "__e_event_id", salt=salt, bins=hours)
 
 
-def latest_containing_event(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1) -> DataFrame:
+def latest_containing_event(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1,
+                            hours: DataFrame | None = None) -> DataFrame:
     """Per reading: natural key plus the chosen event's id, start and end (null when none)."""
     cols = {"event_id": "__e_event_id", "start_ts": "__e_start_ts", "end_ts": "__e_end_ts"}
-    top = attach_latest_event(readings_clean.select(*READING_KEY), events_clean, salt, cols)
+    top = attach_latest_event(readings_clean.select(*READING_KEY), events_clean, salt, cols, hours)
     return top.select(*READING_KEY, *[F.col(dst).alias(src) for src, dst in cols.items()])
 
 
-def maintenance_window_flags(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1) -> DataFrame:
+def maintenance_window_flags(readings_clean: DataFrame, events_clean: DataFrame, salt: int = 1,
+                             hours: DataFrame | None = None) -> DataFrame:
     """Per reading: natural key, ``in_maintenance_window`` and ``is_unplanned_breakdown`` (never null)."""
     cols = {"event_id": "__e_event_id", "start_ts": "__e_start_ts", "end_ts": "__e_end_ts",
             "reason_norm": "__e_reason"}
-    top = attach_latest_event(readings_clean.select(*READING_KEY), events_clean, salt, cols)
+    top = attach_latest_event(readings_clean.select(*READING_KEY), events_clean, salt, cols, hours)
     return top.select(
         *READING_KEY,
         F.col("__e_event_id").isNotNull().cast("int").alias("in_maintenance_window"),
@@ -115,10 +124,9 @@ def maintenance_window_flags(readings_clean: DataFrame, events_clean: DataFrame,
 
 
 def build_fact_table(readings_clean: DataFrame, events_clean: DataFrame, roster_clean: DataFrame,
-                     salt: int = 1, long_minutes: int | None = None) -> DataFrame:
-    """The 43-column fact table from the three cleaned inputs. ``salt`` splits hot (line, hour) bins;
-    ``long_minutes`` bounds the bin expansion of very long events."""
-    with_event = attach_latest_event(readings_clean, events_clean, salt, long_minutes=long_minutes)
+                     salt: int = 1, hours: DataFrame | None = None) -> DataFrame:
+    """The 43-column fact table from the three cleaned inputs. ``salt`` splits hot (line, hour) bins."""
+    with_event = attach_latest_event(readings_clean, events_clean, salt, hours=hours)
     enriched = with_event.join(operator_dimension(roster_clean), "operator_id", "left")
     return enriched.select(
         F.col("timestamp_ts").alias("timestamp"),
@@ -222,11 +230,3 @@ def stage_row_counts(readings_clean: DataFrame, events_clean: DataFrame, roster_
         F.max(F.when(F.col("k") == tag, F.col("n"))).alias(tag)
         for tag in ("readings_clean", "events_clean", "operators_clean", "fact_rows")])
 
-
-def long_event_minutes(events_clean: DataFrame, bin_minutes: int = 60, max_bins: int = 48) -> int | None:
-    """The threshold to pass as ``long_minutes`` when some event spans more than ``max_bins`` bins, else
-    None. One aggregate over the (small) cleaned events; the answer is a single number."""
-    limit = bin_minutes * max_bins
-    span = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / F.lit(60_000_000.0)
-    longest = events_clean.agg(F.max(span).alias("m")).first()["m"]
-    return limit if longest is not None and longest > limit else None

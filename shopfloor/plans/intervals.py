@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.time import MICROS_PER_DAY, minutes_between, utc_date
-from shopfloor.operators.intervals import interval_matches, point_bin
+from shopfloor.operators.intervals import BIN, interval_matches, occupied_bins, over_bins, point_bin
 from shopfloor.operators.sequences import running_max, time_bucket
 from shopfloor.plans.fact import BREAKDOWN_PATTERN, LINE, latest_containing_event
 from shopfloor.schemas import READING_KEY
@@ -20,18 +20,18 @@ from shopfloor.schemas import READING_KEY
 
 def overlapping_event_pairs(events_clean: DataFrame, bin_minutes: int = 60) -> DataFrame:
     ev = events_clean.select(*LINE, "event_id", "start_ts", "end_ts")
+    # Two events that overlap share the bin in which the later one starts.
+    ev = over_bins(ev, occupied_bins(ev, LINE, "start_ts", bin_minutes), LINE, "start_ts", "end_ts", bin_minutes)
 
     def side(tag: str) -> DataFrame:
-        return ev.select(*LINE, *[F.col(c).alias(f"{c}_{tag}") for c in ("event_id", "start_ts", "end_ts")],
-                         F.explode(F.sequence(point_bin(F.col("start_ts"), bin_minutes),
-                                              point_bin(F.col("end_ts"), bin_minutes))).alias("__bin"))
+        return ev.select(*LINE, BIN, *[F.col(c).alias(f"{c}_{tag}") for c in ("event_id", "start_ts", "end_ts")])
 
     a, b = side("a"), side("b")
     later_start = F.greatest(F.col("start_ts_a"), F.col("start_ts_b"))
     earlier_end = F.least(F.col("end_ts_a"), F.col("end_ts_b"))
-    pairs = (a.join(b, [*LINE, "__bin"])
+    pairs = (a.join(b, [*LINE, BIN])
              .where((F.col("event_id_a") < F.col("event_id_b")) & (later_start <= earlier_end)
-                    & (F.col("__bin") == point_bin(later_start, bin_minutes))))
+                    & (F.col(BIN) == point_bin(later_start, bin_minutes))))
     return pairs.select(*LINE, "event_id_a", "event_id_b",
                         minutes_between(later_start, earlier_end).alias("overlap_min"))
 
@@ -70,7 +70,8 @@ def line_maintenance_minutes_daily(events_clean: DataFrame) -> DataFrame:
               .withColumn("__day_start", F.timestamp_micros(
                   F.unix_date("day").cast("long") * F.lit(MICROS_PER_DAY)))
               .withColumn("p_start", F.greatest("start_ts", "__day_start"))
-              .withColumn("p_end", F.least(F.col("end_ts"), F.col("__day_start") + F.expr("INTERVAL 1 DAY"))))
+              .withColumn("p_end", F.least(F.col("end_ts"), F.timestamp_micros(
+                  (F.unix_date("day").cast("long") + 1) * F.lit(MICROS_PER_DAY)))))
     total = _merged_minutes(pieces).withColumnRenamed("minutes", "maintenance_min")
     breakdown = _merged_minutes(pieces.where("__bd")).withColumnRenamed("minutes", "breakdown_min")
     return (total.join(breakdown, [*LINE, "day"], "left")

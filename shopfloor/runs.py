@@ -42,9 +42,12 @@ def rejected_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 # Fact -----------------------------------------------------------------------------------------------
 
 def fact_table(spark: SparkSession, folder: str) -> DataFrame:
-    events = cleaned_events(spark, folder)
-    return fact.build_fact_table(cleaned_readings(spark, folder), events, cleaned_roster(spark, folder),
-                                 long_minutes=fact.long_event_minutes(events))
+    return fact.build_fact_table(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                 cleaned_roster(spark, folder), hours=_hours(spark, folder))
+
+
+def _hours(spark: SparkSession, folder: str) -> DataFrame:
+    return fact.reading_hours(raw_readings(spark, folder))
 
 
 def operator_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,15 +59,18 @@ def operator_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reading_event_matches(spark: SparkSession, folder: str) -> DataFrame:
-    return fact.reading_event_matches(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+    return fact.reading_event_matches(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                      hours=_hours(spark, folder))
 
 
 def latest_containing_event(spark: SparkSession, folder: str) -> DataFrame:
-    return fact.latest_containing_event(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+    return fact.latest_containing_event(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                        hours=_hours(spark, folder))
 
 
 def maintenance_window_flags(spark: SparkSession, folder: str) -> DataFrame:
-    return fact.maintenance_window_flags(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+    return fact.maintenance_window_flags(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                         hours=_hours(spark, folder))
 
 
 # Maintenance reports --------------------------------------------------------------------------------

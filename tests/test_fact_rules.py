@@ -4,7 +4,12 @@ import datetime as dt
 
 from shopfloor.operators.intervals import interval_matches
 from shopfloor.plans.cleaning import clean_maintenance_events, clean_operator_roster, clean_readings
-from shopfloor.plans.fact import build_fact_table, reading_event_matches
+from shopfloor.plans.fact import (
+    build_fact_table,
+    latest_containing_event,
+    maintenance_window_flags,
+    reading_event_matches,
+)
 from shopfloor.plans.maintenance import maintenance_kpi_report
 from shopfloor.schemas import READING_KEY
 from tests import rows as R
@@ -112,25 +117,33 @@ def test_reading_time_parsed_as_utc(spark):
     assert fact.collect()[0].timestamp == dt.datetime(2026, 3, 2, 8, 30)
 
 
-def test_long_interval_path_equals_plain_join(spark, sf001):
-    from shopfloor.sources.tables import cleaned_events, cleaned_readings, cleaned_roster
-    r = cleaned_readings(spark, sf001).select(*READING_KEY)
-    e = cleaned_events(spark, sf001).select("factory_id", "line_id", "event_id", "start_ts", "end_ts")
-    args = (r, e, ["factory_id", "line_id"], "timestamp_ts", "start_ts", "end_ts")
-    plain = interval_matches(*args, bin_minutes=None)
-    for how in ("left", "inner"):
-        split = interval_matches(*args, how=how, long_minutes=60, point_key=READING_KEY)
-        want = plain if how == "left" else plain.where("event_id IS NOT NULL")
-        assert split.exceptAll(want).count() == 0 and want.exceptAll(split).count() == 0
-    full = build_fact_table(cleaned_readings(spark, sf001), cleaned_events(spark, sf001), cleaned_roster(spark, sf001))
-    split_fact = build_fact_table(cleaned_readings(spark, sf001), cleaned_events(spark, sf001),
-                                  cleaned_roster(spark, sf001), long_minutes=60)
-    assert full.exceptAll(split_fact).count() == 0 and split_fact.exceptAll(full).count() == 0
-
-
 def test_long_event_on_small_rows(spark):
     fact = _fact(spark, [R.reading("2026-03-05 12:00:00", order="A"), R.reading("2026-03-02 08:30:00", order="B")],
                  [R.event("LONG", "2026-03-01 00:00:00", "2026-03-20 00:00:00"),
                   R.event("E1", "2026-03-02 08:00:00", "2026-03-02 09:00:00")])
     got = {r.order_id: r.maintenance_event_id for r in fact.collect()}
     assert got == {"A": "LONG", "B": "E1"}
+
+
+def test_events_that_never_end(spark):
+    """An event up to the year 9999 costs no more than the hours with readings, in every report that uses it."""
+    from shopfloor.plans import intervals
+    readings = clean_readings(R.readings(spark, R.reading("2026-03-05 12:00:00", order="A"),
+                                         R.reading("1970-01-01 00:00:00", order="B"),
+                                         R.reading("2026-03-02 08:30:00", order="C")))
+    events = clean_maintenance_events(R.events(
+        spark, R.event("OPEN", "2026-03-03 00:00:00", "9999-12-31 23:59:00", reason="Unplanned Breakdown"),
+        R.event("LATE", "2030-01-01 00:00:00", "9999-12-31 23:59:00"),
+        R.event("E1", "2026-03-02 08:00:00", "2026-03-02 09:00:00")))
+    want = {"A": "OPEN", "B": None, "C": "E1"}
+    for report in (reading_event_matches, latest_containing_event):
+        assert {r.order_id: r.event_id for r in report(readings, events).collect()} == want
+    flags = maintenance_window_flags(readings, events).collect()
+    assert {r.order_id: (r.in_maintenance_window, r.is_unplanned_breakdown) for r in flags} == {
+        "A": (1, 1), "B": (0, 0), "C": (1, 0)}
+    assert [r.event_id for r in intervals.events_without_readings(readings, events).collect()] == ["LATE"]
+    covered = intervals.event_reading_coverage(readings, events).collect()
+    assert {r.event_id: (r.readings_inside, r.readings_chosen) for r in covered} == {
+        "OPEN": (1, 1), "LATE": (0, 0), "E1": (1, 1)}
+    pairs = intervals.overlapping_event_pairs(events).collect()
+    assert [(p.event_id_a, p.event_id_b) for p in pairs] == [("LATE", "OPEN")]
