@@ -3,7 +3,7 @@
 import datetime as dt
 
 from shopfloor.functions.time import parse_iso_date, parse_utc_timestamp
-from shopfloor.plans.cleaning import clean_maintenance_events, clean_operator_roster, clean_readings, quarantine
+from shopfloor.plans.cleaning import READINGS_RULES, clean_maintenance_events, clean_operator_roster, clean_readings, quarantine
 from tests import rows as R
 
 
@@ -97,3 +97,22 @@ def test_quarantine_balances_input(spark):
     assert reasons == [("operator_roster", "null_operator_id"), ("readings", "bad_timestamp"),
                        ("readings", "duplicate_key"), ("readings", "null_line_id")]
     assert clean_readings(raw_r).count() + sum(1 for r in q if r.source == "readings") == raw_r.count()
+
+
+def test_quarantined_records_are_the_raw_rows(spark, monkeypatch):
+    """Nulls stay null in the record, and a row repeated often loses all copies but one."""
+    import json
+    from collections import Counter
+
+    from shopfloor.operators import rules
+    monkeypatch.setattr(rules, "PART", 7)
+    rows = [R.reading("2026-03-02 08:00:00", planned_qty=None, energy_kwh=None)] * 40
+    rows += [R.reading("2026-03-02 08:00:00", produced_qty=1, scrap_qty=None), R.reading("never", planned_qty=None)]
+    raw = R.readings(spark, *rows)
+    kept = clean_readings(raw).collect()
+    got = [json.loads(r.record) for r in rules.rejected_rows(raw, READINGS_RULES).collect()]
+    plain = Counter(json.dumps(r.asDict()) for r in raw.collect())
+    lost = plain - Counter(map(json.dumps, got))
+    assert len(kept) == 1 and len(got) == 41 and sum(lost.values()) == 1
+    winner = json.loads(next(iter(lost)))
+    assert winner["scrap_qty"] is None and winner["produced_qty"] == kept[0].produced_qty == 1
