@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.plans import cleaning, fact, intervals, maintenance, models, production, quality, roster, telemetry
+from shopfloor.plans import (
+    cleaning,
+    fact,
+    intervals,
+    maintenance,
+    models,
+    production,
+    quality,
+    roster,
+    shortfalls,
+    telemetry,
+)
 from shopfloor.sources.tables import (
     cleaned_events,
     cleaned_readings,
@@ -73,6 +84,20 @@ def maintenance_window_flags(spark: SparkSession, folder: str) -> DataFrame:
                                          hours=_hours(spark, folder))
 
 
+# Shortfalls -----------------------------------------------------------------------------------------
+
+def line_downtime_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.line_downtime_pareto(cleaned_readings(spark, folder))
+
+
+def operator_shift_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.operator_shift_coverage(cleaned_readings(spark, folder), cleaned_roster(spark, folder))
+
+
+def maintenance_due_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    return shortfalls.maintenance_due_compliance(cleaned_events(spark, folder))
+
+
 # Maintenance reports --------------------------------------------------------------------------------
 
 def maintenance_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
