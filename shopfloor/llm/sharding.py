@@ -43,7 +43,8 @@ def propagate(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> Da
     """
     total = rows.count()
     quota = [total // shards + (shard < total % shards) for shard in range(shards)]
-    groups = rows.where("link is not null").groupBy("link").count().where("count > 1").select("link")
+    # Staged, so that Spark may split the rows of a large group over several tasks of the join.
+    groups = staged(rows.where("link is not null").groupBy("link").count().where("count > 1").select("link"))
     linked = rows.join(groups, "link", "left_semi")
     placed = staged(linked.withColumn("shard", F.pmod(F.xxhash64("id", "link"), F.lit(shards)).cast("int")))
     band = F.pmod(F.xxhash64("link"), F.lit(64))  # a shard takes in whole groups before it splits one
