@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -30,11 +28,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the checkpoint root, unique to this call."""
-    return f"{checkpoint_root(spark)}/shopfloor/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store), through Hadoop's API."""
     jvm = spark.sparkContext._jvm

@@ -1,10 +1,12 @@
 """Run one SQL statement from a file over a CSV exposed as a named view, or over a catalog table.
 
     spark-submit --py-files shopfloor.zip shopfloor/jobs/sql_job.py EVENTS_CSV STATEMENT.sql
+    spark-submit --py-files shopfloor.zip shopfloor/jobs/sql_job.py --table plant_ops.maintenance_events
 
 The CSV's column types are inferred from its values and the data is named ``maintenance_events``. A
 notebook marker line such as ``%sql`` at the top of the file is ignored, as is a trailing semicolon.
-All result rows are printed untruncated.
+With ``--table``, the maintenance KPI statement runs over that catalog table. All result rows are printed in full,
+tab-separated under a header line.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.sources.csv import read_csv_inferred
 from shopfloor.sql import statement
 
-USAGE = "Usage: spark-submit --py-files shopfloor.zip shopfloor/jobs/sql_job.py <csv_path> <sql_file>"
+USAGE = "Usage: spark-submit --py-files shopfloor.zip shopfloor/jobs/sql_job.py (<csv_path> <sql_file> | --table <name>)"
 VIEW = "maintenance_events"
 
 
@@ -63,8 +65,10 @@ def main(argv: list[str] | None = None) -> int:
     if len(args) != 2:
         raise SystemExit(USAGE)
     spark = build_session("shopfloor-sql-job")
-    result = run_sql_file(spark, args[0], args[1])
-    result.show(n=2**31 - 1, truncate=False)
+    result = run_catalog_kpis(spark, args[1]) if args[0] == "--table" else run_sql_file(spark, args[0], args[1])
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator():  # one partition at a time, however long the result
+        print(*row, sep="\t")
     return 0
 
 

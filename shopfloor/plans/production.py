@@ -1,4 +1,4 @@
-"""Production reports over cleaned readings or the fact table.
+"""Production reports over cleaned readings.
 
 Means, sums, minima and maxima leave out null and NaN values; a group with none left reports null.
 Everything is a grouped aggregate with partial aggregation before the shuffle, except the top-k defect
@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.time import utc_date
+from shopfloor.plans.fact import attach_latest_event, is_breakdown, operator_dimension
+from shopfloor.schemas import READING_KEY
 
 
 def finite(c: str | Column) -> Column:
@@ -19,8 +21,8 @@ def finite(c: str | Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def oee_by_line_shift(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("factory_id", "line_id", "shift").agg(
+def oee_by_line_shift(readings_clean: DataFrame) -> DataFrame:
+    return readings_clean.groupBy("factory_id", "line_id", F.col("shift_norm").alias("shift")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(finite("oee")).alias("avg_oee"),
         F.sum("produced_qty").cast("bigint").alias("produced"),
@@ -59,16 +61,17 @@ def top_defect_types_per_line(readings_clean: DataFrame, n: int = 3) -> DataFram
             .select("factory_id", "line_id", "rank", "defect_type", "defects"))
 
 
-def operator_productivity(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("operator_id").isNotNull()).groupBy("operator_id").agg(
-        F.max("operator_name").alias("operator_name"),
-        F.max("operator_team").alias("operator_team"),
-        F.max("operator_skill_level").alias("operator_skill_level"),
+def operator_productivity(readings_clean: DataFrame, roster_clean: DataFrame) -> DataFrame:
+    """Output per operator id on the readings, with roster attributes where the roster has the id. Only one row
+    per id meets the roster."""
+    per_id = readings_clean.where(F.col("operator_id").isNotNull()).groupBy("operator_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.sum("produced_qty").cast("bigint").alias("produced"),
         F.sum("scrap_qty").cast("bigint").alias("scrap"),
         F.avg(finite("oee")).alias("avg_oee"),
     )
+    return per_id.join(operator_dimension(roster_clean), "operator_id", "left").select(
+        "operator_id", "operator_name", "operator_team", "operator_skill_level", "readings", "produced", "scrap", "avg_oee")
 
 
 def unknown_operator_readings(readings_clean: DataFrame, roster_clean: DataFrame) -> DataFrame:
@@ -90,18 +93,21 @@ def energy_per_good_unit_daily(readings_clean: DataFrame) -> DataFrame:
                           F.when(F.col("good_units") > 0, F.col("energy_kwh") / F.col("good_units")))
 
 
-def breakdown_exposure_by_operator(fact: DataFrame) -> DataFrame:
-    return fact.groupBy("operator_id").agg(
+def breakdown_exposure_by_operator(readings_clean: DataFrame, events_clean: DataFrame,
+                                   hours: DataFrame | None = None) -> DataFrame:
+    """Readings per operator, and those inside maintenance and inside a breakdown. ``hours``: see
+    :func:`shopfloor.plans.fact.reading_event_matches`."""
+    placed = attach_latest_event(readings_clean.select(*READING_KEY, "operator_id"), events_clean, hours=hours)
+    return placed.groupBy("operator_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.sum("in_maintenance_window").cast("bigint").alias("in_window"),
-        F.sum("is_unplanned_breakdown").cast("bigint").alias("in_breakdown"))
+        F.count("__e_event_id").alias("in_window"),
+        F.sum(is_breakdown(F.col("__e_reason"))).cast("bigint").alias("in_breakdown"))
 
 
-def overdue_maintenance_readings(fact: DataFrame) -> DataFrame:
-    overdue = fact.where(F.col("maintenance_due_date").isNotNull()
-                         & (F.col("maintenance_due_date") < utc_date("timestamp")))
+def overdue_maintenance_readings(readings_clean: DataFrame) -> DataFrame:
+    overdue = readings_clean.where(F.col("maintenance_due_date_dt") < utc_date("timestamp_ts"))
     return overdue.groupBy("factory_id", "line_id").agg(
-        F.count(F.lit(1)).alias("readings_overdue"), F.min("timestamp").alias("first_overdue"))
+        F.count(F.lit(1)).alias("readings_overdue"), F.min("timestamp_ts").alias("first_overdue"))
 
 
 # Independent SQL statements (DuckDB) for the production reports, used by the tests.

@@ -6,14 +6,16 @@ Profiles of many columns read each table once: the profiled columns are stacked
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.fingerprint import reading_fingerprint
 from shopfloor.functions.text import normalize_label, trim_spaces
 from shopfloor.functions.time import parse_iso_date, parse_utc_timestamp
 from shopfloor.operators.dedup import keep_greatest_per_key, keep_latest_per_key
-from shopfloor.operators.rules import DUPLICATE_KEY, all_checks_pass, derive, stage
+from shopfloor.operators.rules import DUPLICATE_KEY, stage
 from shopfloor.plans.cleaning import READINGS_RULES, RULES
 
 QUANTITIES = ["planned_qty", "produced_qty", "scrap_qty", "defects_count"]
@@ -60,39 +62,26 @@ def latest_operator_record(raw_roster: DataFrame) -> DataFrame:
     return keep_latest_per_key(staged, ["operator_id"], "hire_date_dt", tie)
 
 
-def data_quality_counts(spark: SparkSession, raw: dict[str, DataFrame]) -> DataFrame:
+def data_quality_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Per source: input rows, kept rows and rows dropped by each rule (0 when none).
 
-    Counted from one staged pass per source without building the rejected records: rows are grouped by
-    their first failed rule, kept rows are the distinct keys among passing rows (nulls equal), and
-    ``duplicate_key`` is passing rows minus kept rows. Law: input = kept + sum of the reasons.
+    One pass per source: rows are counted by their first failed rule or, where they pass, by their key (nulls
+    equal). A key keeps one row; its others are ``duplicate_key``. Law: input = kept + sum of the reasons.
     """
-    parts = None
+    parts = []
+    passing, rows = F.col("__reason").isNull(), F.col("rows")
     for source, df in raw.items():
         rules = RULES[source]
-        staged = stage(df, rules)
-        by_reason = staged.groupBy(F.col("__reason").alias("check")).agg(F.count(F.lit(1)).alias("rows"))
-        kept = (staged.where(F.col("__reason").isNull()).select(*rules.key).distinct()
-                .groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("kept").alias("check"), "rows"))
-        tagged = (by_reason.unionByName(kept)
-                  .select(F.lit(source).alias("source"), "check", "rows"))
-        parts = tagged if parts is None else parts.unionByName(tagged)
-    totals = parts.groupBy("source").agg(
-        F.sum(F.when(~F.col("check").eqNullSafe(F.lit("kept")), F.col("rows"))).alias("input"),
-        F.sum(F.when(F.col("check").isNull(), F.col("rows"))).alias("passing"),
-        F.sum(F.when(F.col("check") == "kept", F.col("rows"))).alias("kept"))
-    derived = totals.select("source", F.explode(F.array(
-        F.struct(F.lit("input").alias("check"), F.col("input").alias("rows")),
-        F.struct(F.lit("kept").alias("check"), F.col("kept").alias("rows")),
-        F.struct(F.lit(DUPLICATE_KEY).alias("check"),
-                 (F.coalesce(F.col("passing"), F.lit(0)) - F.col("kept")).alias("rows")))).alias("__r")
-    ).select("source", "__r.check", "__r.rows")
-    reasons = spark.createDataFrame(
-        [(s, c.reason) for s in raw for c in RULES[s].checks], "source string, check string")
-    dropped = parts.where(F.col("check").isNotNull() & (F.col("check") != "kept"))
-    per_rule = (reasons.join(dropped, ["source", "check"], "left")
-                .select("source", "check", F.coalesce("rows", F.lit(0)).alias("rows")))
-    return per_rule.unionByName(derived).select("source", "check", F.col("rows").cast("bigint").alias("rows"))
+        counted = stage(df, rules).groupBy(
+            "__reason", *[F.when(passing, F.col(c)).alias(c) for c in rules.key]).agg(F.count(F.lit(1)).alias("rows"))
+        checks = {"input": F.sum(rows), "kept": F.count(F.when(passing, 1)),
+                  DUPLICATE_KEY: F.sum(F.when(passing, rows - 1))}
+        checks |= {c.reason: F.sum(F.when(F.col("__reason") == c.reason, rows)) for c in rules.checks}
+        totals = counted.agg(F.array(*[
+            F.struct(F.lit(check).alias("check"), F.coalesce(n, F.lit(0)).cast("bigint").alias("rows"))
+            for check, n in checks.items()]).alias("counts"))
+        parts.append(totals.select(F.lit(source).alias("source"), F.explode("counts").alias("c")).select("source", "c.*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 _LABELS = {
@@ -143,12 +132,6 @@ def unparseable_time_values(raw: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def clean_without_dedup(raw_readings: DataFrame) -> DataFrame:
-    """Readings after parsing, defaults and the row checks, before the one-row-per-key choice."""
-    return derive(raw_readings, READINGS_RULES).where(all_checks_pass(READINGS_RULES))
-
-
-
 def reading_fingerprints(readings_clean: DataFrame) -> DataFrame:
     """Natural key plus the SHA-256 fingerprint of plant, line, order, product and UTC time text."""
     return readings_clean.select("timestamp_ts", "factory_id", "line_id", "order_id", "product_id",

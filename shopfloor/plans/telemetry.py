@@ -1,16 +1,16 @@
 """Telemetry reports over cleaned readings: hourly summaries, trailing means, outliers, gaps and runs.
 
-Line-ordered computations (gaps, state runs, trailing means) use the bucketed operators of
-:mod:`shopfloor.operators.sequences`, so a busy line is spread over many tasks instead of one.
+Line-ordered computations (gaps, state runs, trailing means) work per line and time bucket, so a busy line is
+spread over many tasks instead of one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.time import hour_start, minutes_between
-from shopfloor.operators.sequences import previous_row, running_max, time_bucket, trailing_window
+from shopfloor.operators.sequences import time_bucket, trailing_window
 from shopfloor.plans.production import finite
 from shopfloor.schemas import READING_KEY
 
@@ -51,34 +51,52 @@ def vibration_outliers(readings_clean: DataFrame, sigmas: float = 3.0) -> DataFr
             .select(*READING_KEY, "vibration_mm_s", z.alias("z")))
 
 
-def _instants(readings_clean: DataFrame) -> DataFrame:
-    return readings_clean.select(*LINE, "timestamp_ts").distinct()
-
-
 def reading_gaps(readings_clean: DataFrame, minutes: float = 10.0) -> DataFrame:
-    """Consecutive distinct reading times on a line more than ``minutes`` apart."""
-    with_prev = previous_row(_instants(readings_clean), LINE, "timestamp_ts", [])
-    gap = minutes_between("prev_timestamp_ts", "timestamp_ts")
-    return (with_prev.where(F.col("prev_timestamp_ts").isNotNull() & (gap > minutes))
-            .select(*LINE, F.col("prev_timestamp_ts").alias("gap_start"),
-                    F.col("timestamp_ts").alias("gap_end"), gap.alias("gap_min")))
+    """Consecutive distinct reading times on a line more than ``minutes`` apart.
+
+    One pass over each line and day finds the gaps inside it. Of the other readings only the first and last of
+    a day can border on a gap, so a line is lined up from those alone."""
+    within = Window.partitionBy(*LINE, "day").orderBy("timestamp_ts")
+    # Of equal times, the first of the day comes first: it is the one that looks back to the day before.
+    along = Window.partitionBy(*LINE).orderBy("timestamp_ts", F.col("before").asc_nulls_first())
+    rows = readings_clean.select(*LINE, "timestamp_ts", time_bucket(F.col("timestamp_ts")).alias("day"))
+    near = rows.select("*", F.lag("timestamp_ts").over(within).alias("before"),
+                       F.lead("timestamp_ts").over(within).alias("after"))
+    kept = near.where(F.col("before").isNull() | F.col("after").isNull()
+                      | (minutes_between("before", "timestamp_ts") > minutes))
+    gap = minutes_between("gap_start", "gap_end")
+    return (kept.select(*LINE, F.coalesce("before", F.lag("timestamp_ts").over(along)).alias("gap_start"),
+                        F.col("timestamp_ts").alias("gap_end"))
+            .where(gap > minutes).withColumn("gap_min", gap))
 
 
 def machine_state_runs(readings_clean: DataFrame) -> DataFrame:
     """Maximal runs of consecutive reading times with the same machine state on a line. Each time takes
-    the smallest normalised state among its readings, a null state counting as the text ``null``."""
+    the smallest normalised state among its readings, a null state counting as the text ``null``.
+
+    Runs are found inside each line and day. Only the first and last run of a day can go on in another day, so
+    only those are lined up over the whole line."""
+    within = Window.partitionBy(*LINE, "day").orderBy("timestamp_ts")
+    along = Window.partitionBy(*LINE, "part").orderBy("run_start")
     states = (readings_clean
               .groupBy(*LINE, "timestamp_ts")
-              .agg(F.min(F.coalesce(F.col("machine_state_norm"), F.lit("null"))).alias("state")))
-    with_prev = previous_row(states, LINE, "timestamp_ts", ["state"])
-    starts = with_prev.withColumn(
-        "__start", F.when(F.col("prev_state").isNull() | (F.col("prev_state") != F.col("state")),
-                          F.col("timestamp_ts")))
-    assigned = running_max(starts, LINE, ["timestamp_ts"], F.col("__start"), "run_start",
-                           time_bucket(F.col("timestamp_ts")))
-    return (assigned.groupBy(*LINE, "run_start")
-            .agg(F.min("state").alias("machine_state"), F.max("timestamp_ts").alias("run_end"),
-                 F.count(F.lit(1)).alias("instants"))
+              .agg(F.min(F.coalesce(F.col("machine_state_norm"), F.lit("null"))).alias("state"))
+              .withColumn("day", time_bucket(F.col("timestamp_ts"))))
+    marked = states.select("*", F.lag("state").over(within).alias("before"), F.lead("state").over(within).alias("after"))
+    starts = ~F.col("before").eqNullSafe(F.col("state"))
+    daily = (marked.withColumn("run", F.sum(starts.cast("int")).over(within))
+             .groupBy(*LINE, "day", "run")
+             .agg(F.min("state").alias("machine_state"), F.min("timestamp_ts").alias("run_start"),
+                  F.max("timestamp_ts").alias("run_end"), F.count(F.lit(1)).alias("instants"),
+                  F.max(F.col("before").isNull() | F.col("after").isNull()).alias("at_edge"))
+             .withColumn("part", F.when(~F.col("at_edge"), F.col("day"))))
+    goes_on = ((F.lag("machine_state").over(along) == F.col("machine_state"))
+               & (F.lag("day").over(along) != F.col("day")))
+    return (daily.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+            .withColumn("chain", F.sum("starts").over(along))
+            .groupBy(*LINE, "part", "chain")
+            .agg(F.min("machine_state").alias("machine_state"), F.min("run_start").alias("run_start"),
+                 F.max("run_end").alias("run_end"), F.sum("instants").alias("instants"))
             .select(*LINE, "machine_state", "run_start", "run_end", "instants"))
 
 

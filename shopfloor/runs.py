@@ -148,7 +148,7 @@ def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def data_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.data_quality_counts(spark, _raw(spark, folder))
+    return quality.data_quality_counts(_raw(spark, folder))
 
 
 def null_measure_defaults(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,10 +191,12 @@ def fingerprint_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fingerprint_collisions(cleaned_readings(spark, folder))
 
 
-# Fact-based and production reports ------------------------------------------------------------------
+# Production reports ---------------------------------------------------------------------------------
 
 def fact_sorted_by_order(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_table(spark, folder).orderBy(F.col("order_id").asc_nulls_first())
+    """In order of work orders, nulls first. The rest of the key lets Spark split an order over several tasks."""
+    return fact_table(spark, folder).orderBy(F.col("order_id").asc_nulls_first(), "timestamp", "factory_id", "line_id",
+                                             "product_id")
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,19 +205,20 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oee_by_line_shift(spark: SparkSession, folder: str) -> DataFrame:
-    return production.oee_by_line_shift(fact_table(spark, folder))
+    return production.oee_by_line_shift(cleaned_readings(spark, folder))
 
 
 def operator_productivity(spark: SparkSession, folder: str) -> DataFrame:
-    return production.operator_productivity(fact_table(spark, folder))
+    return production.operator_productivity(cleaned_readings(spark, folder), cleaned_roster(spark, folder))
 
 
 def breakdown_exposure_by_operator(spark: SparkSession, folder: str) -> DataFrame:
-    return production.breakdown_exposure_by_operator(fact_table(spark, folder))
+    return production.breakdown_exposure_by_operator(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                                     hours=_hours(spark, folder))
 
 
 def overdue_maintenance_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return production.overdue_maintenance_readings(fact_table(spark, folder))
+    return production.overdue_maintenance_readings(cleaned_readings(spark, folder))
 
 
 def production_by_order(spark: SparkSession, folder: str) -> DataFrame:
