@@ -105,6 +105,27 @@ def event_reading_coverage(readings_clean: DataFrame, events_clean: DataFrame) -
                     F.coalesce("readings_chosen", F.lit(0)).cast("bigint").alias("readings_chosen")))
 
 
+def maintenance_cost_by_order(readings_clean: DataFrame, events_clean: DataFrame,
+                              hours: DataFrame | None = None) -> DataFrame:
+    """Cost and downtime of maintenance, charged to the work orders it interrupted.
+
+    An event is divided equally among the readings that it contains. One without any goes whole to the readings
+    without an order, so the orders add up to the maintenance total. ``hours``: see
+    :func:`shopfloor.plans.fact.reading_hours`.
+    """
+    spans = events_clean.select(*LINE, "event_id", "start_ts", "end_ts")
+    inside = interval_matches(readings_clean.select(*READING_KEY), spans, LINE, "timestamp_ts", "start_ts", "end_ts",
+                              how="inner", bins=hours)
+    parts = inside.groupBy("event_id", "order_id").agg(F.count(F.lit(1)).alias("part"))
+    wholes = parts.groupBy("event_id").agg(F.sum("part").alias("whole"))
+    share = F.coalesce(F.col("part") / F.col("whole"), F.lit(1.0))
+    charged = events_clean.select("event_id", F.nanvl("cost_eur", F.lit(0.0)).alias("cost"), "downtime_min").join(
+        parts.join(wholes, "event_id"), "event_id", "left")
+    return charged.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("events"), F.sum(F.col("cost") * share).alias("maintenance_cost_eur"),
+        F.sum(F.col("downtime_min") * share).alias("maintenance_downtime_min"))
+
+
 # Independent SQL statements (DuckDB) for the interval reports, used by the tests.
 
 def _events_sql(body: str) -> str:
@@ -149,7 +170,7 @@ SELECT t.factory_id, t.line_id, t.day, t.maintenance_min, coalesce(b.breakdown_m
 FROM t LEFT JOIN b USING (factory_id, line_id, day) WHERE t.maintenance_min > 0""")
 
 
-def _coverage_sql() -> tuple[str, str]:
+def _coverage_sql() -> tuple[str, str, str]:
     from shopfloor.plans.cleaning import CLEAN_EVENTS_CTE, CLEAN_READINGS_CTE
     from shopfloor.plans.fact import MATCHES_CTE
     head = f"WITH {CLEAN_READINGS_CTE},{CLEAN_EVENTS_CTE},{MATCHES_CTE}\n"
@@ -159,7 +180,13 @@ WHERE event_id NOT IN (SELECT event_id FROM matches WHERE event_id IS NOT NULL)"
   (SELECT COUNT(*) FROM matches m WHERE m.event_id = e.event_id) AS readings_inside,
   (SELECT COUNT(*) FROM chosen c WHERE c.event_id = e.event_id) AS readings_chosen
 FROM clean_maintenance_events e"""
-    return without, coverage
+    cost = head + """, shares AS (
+  SELECT e.event_id, m.order_id, CASE WHEN isnan(e.cost_eur) THEN 0 ELSE e.cost_eur END AS cost, e.downtime_min,
+         count(*) OVER (PARTITION BY e.event_id) AS n
+  FROM clean_maintenance_events e LEFT JOIN matches m ON m.event_id = e.event_id)
+SELECT order_id, count(DISTINCT event_id) AS events, sum(cost / n) AS maintenance_cost_eur,
+       sum(downtime_min / n) AS maintenance_downtime_min FROM shares GROUP BY order_id"""
+    return without, coverage, cost
 
 
-EVENTS_WITHOUT_READINGS_SQL, EVENT_READING_COVERAGE_SQL = _coverage_sql()
+EVENTS_WITHOUT_READINGS_SQL, EVENT_READING_COVERAGE_SQL, MAINTENANCE_COST_BY_ORDER_SQL = _coverage_sql()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans import (
+    breakdowns,
     cleaning,
     fact,
     intervals,
@@ -140,6 +141,19 @@ def event_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.event_id_conflicts(raw_events(spark, folder))
 
 
+def maintenance_cost_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    return intervals.maintenance_cost_by_order(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                               hours=_hours(spark, folder))
+
+
+def breakdown_recurrence_by_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.breakdown_recurrence_by_outcome(cleaned_events(spark, folder))
+
+
+def breakdown_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.breakdown_feature_table(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+
+
 # Data quality ---------------------------------------------------------------------------------------
 
 def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

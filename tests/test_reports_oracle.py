@@ -3,7 +3,7 @@
 import pytest
 
 from shopfloor import runs
-from shopfloor.plans import intervals, maintenance, production, roster, telemetry
+from shopfloor.plans import breakdowns, intervals, maintenance, production, roster, telemetry
 from tests.compare import assert_same
 
 CASES = {
@@ -34,6 +34,9 @@ CASES = {
     "overlapping_event_pairs": intervals.OVERLAPPING_EVENT_PAIRS_SQL,
     "event_overlap_clusters": intervals.EVENT_OVERLAP_CLUSTERS_SQL,
     "line_maintenance_minutes_daily": intervals.LINE_MAINTENANCE_MINUTES_DAILY_SQL,
+    "maintenance_cost_by_order": intervals.MAINTENANCE_COST_BY_ORDER_SQL,
+    "breakdown_recurrence_by_outcome": breakdowns.BREAKDOWN_RECURRENCE_BY_OUTCOME_SQL,
+    "breakdown_feature_table": breakdowns.BREAKDOWN_FEATURE_TABLE_SQL,
     "roster_profile": roster.ROSTER_PROFILE_SQL,
     "certification_counts": roster.CERTIFICATION_COUNTS_SQL,
 }
