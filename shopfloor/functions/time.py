@@ -2,6 +2,7 @@
 
 Source systems export times as text. Only ISO forms are accepted: ``yyyy-MM-dd``, optionally followed by
 ``HH:mm:ss`` (with a space or ``T`` between, and optional fractional seconds), with white space around it.
+Where a date is wanted, month and day may have one digit (``2026-4-1``).
 Anything else, and any out-of-range field (month 13, 30 February, hour 24), parses to null instead of
 failing the job, which matters because ANSI mode makes Spark's plain ``to_timestamp`` throw.
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 # ISO date, optionally followed by a time of day (space or 'T' between, optional fraction); checked
 # after surrounding white space is removed.
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?$"
+#: The same where only the date is wanted; groups: date, time of day.
+ISO_DATE_PATTERN = r"^(\d{4}-\d{1,2}-\d{1,2})(?:[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?))?$"
 WHITE_SPACE = " \t\n\r\f\u000b"
 
 MICROS_PER_MINUTE = 60_000_000
@@ -28,30 +31,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _iso_text(c: Column | str) -> Column:
-    """The text without surrounding white space, or null when it is not an accepted ISO form."""
-    text = F.trim(_col(c), F.lit(WHITE_SPACE))
-    return F.when(text.rlike(ISO_TIME_PATTERN), text)
-
-
 def parse_utc_timestamp(c: Column | str) -> Column:
     """ISO text to a timestamp read as UTC; malformed, empty or out-of-range text gives null.
 
     One regular-expression test validates the shape; Spark's own cast then checks the field ranges.
     A bare date reads as midnight.
     """
-    iso = _iso_text(c)
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
+    iso = F.when(text.rlike(ISO_TIME_PATTERN), text)
     full = F.when(F.length(iso) == 10, F.concat(iso, F.lit(" 00:00:00"))).otherwise(iso)
     return F.concat(full, F.lit("Z")).try_cast("timestamp")
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """ISO text to a date: the day of any text :func:`parse_utc_timestamp` accepts, else null."""
-    iso = _iso_text(c)
-    day = F.substring(iso, 1, 10).try_cast("date")
-    clock_ok = F.when(F.length(iso) == 10, F.lit(True)).otherwise(
-        F.concat(F.lit("2000-01-01 "), F.substring(iso, 12, 100), F.lit("Z")).try_cast("timestamp").isNotNull())
-    return F.when(clock_ok, day)
+    """ISO text to a date, else null. Month and day may have one digit; a time of day must be a real one."""
+    text = F.trim(_col(c), F.lit(WHITE_SPACE))
+    clock = F.concat(F.lit("2000-01-01 "), F.regexp_extract(text, ISO_DATE_PATTERN, 2), F.lit("Z"))
+    clock_ok = ~text.contains(":") | clock.try_cast("timestamp").isNotNull()
+    return F.when(clock_ok, F.regexp_extract(text, ISO_DATE_PATTERN, 1).try_cast("date"))
 
 
 def utc_date(ts: Column | str) -> Column:

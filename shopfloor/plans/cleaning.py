@@ -121,8 +121,10 @@ def _duck_ts(c: str) -> str:
 
 
 def _duck_date(c: str) -> str:
-    iso = r"\s*(\d{4}-\d{2}-\d{2})([ T](\d{2}:\d{2}:\d{2}(\.\d{1,9})?))?\s*"
-    return f"CASE WHEN ({_duck_ts(c)}) IS NOT NULL THEN try_cast(regexp_extract({c}, '{iso}', 1) AS DATE) END"
+    iso = r"\s*(\d{4}-\d{1,2}-\d{1,2})([ T](\d{2}:\d{2}:\d{2}(\.\d{1,9})?))?\s*"
+    return (f"CASE WHEN regexp_full_match({c}, '{iso}') AND try_cast("
+            f"coalesce(nullif(regexp_extract({c}, '{iso}', 3), ''), '00:00:00') AS TIME) IS NOT NULL "
+            f"THEN try_cast(regexp_extract({c}, '{iso}', 1) AS DATE) END")
 
 
 def _duck_norm(c: str) -> str:

@@ -10,13 +10,14 @@ from tests import rows as R
 def test_time_parsing_accepts_iso_forms_only(spark):
     texts = ["2026-03-02 10:00:00", " 2026-03-02 10:00:00 ", "2026-03-02T10:00:00", "2026-03-02",
              "2026-03-02 10:00:00.250", "2026-02-30 10:00:00", "2026-03-02 24:00:00", "12/03/2026 07:15",
-             "not recorded", "", "2026-03-1x 10:00:00", "2026", "2026-4-1", None]
+             "not recorded", "", "2026-03-1x 10:00:00", "2026", "2026-4-1", "2026-4-31", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [(r.ts, r.d) for r in df.select(parse_utc_timestamp("t").alias("ts"), parse_iso_date("t").alias("d")).collect()]
     ten = dt.datetime(2026, 3, 2, 10, 0)
     assert [g[0] for g in got] == [ten, ten, ten, dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 2, 10, 0, 0, 250000),
-                                   None, None, None, None, None, None, None, None, None]
-    assert got[3][1] == dt.date(2026, 3, 2) and got[0][1] == dt.date(2026, 3, 2) and got[12][1] is None
+                                   *[None] * 10]
+    # A date may have a month and day of one digit; a time may not.
+    assert [g[1] for g in got] == [dt.date(2026, 3, 2)] * 5 + [None] * 7 + [dt.date(2026, 4, 1), None, None]
 
 
 def test_reading_rules(spark):
