@@ -1,8 +1,8 @@
 """Find credentials in texts and tell live-looking ones from widely copied examples.
 
-Patterns find candidates. A sample key from a manual turns up with many owners; a real one stays with the owner
-who leaked it. So the hash of each candidate is counted over the whole corpus by distinct owners and documents,
-and that frequency decides. All of it is DataFrame operations.
+Patterns find candidates. A sample key from a manual turns up with many owners, or in many documents of one; a
+real one stays in the few documents of the owner who leaked it. So the hash of each candidate is counted over the
+whole corpus by distinct owners and documents, and both counts decide. All of it is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from shopfloor.llm.staging import staged
 
 #: A credential in the hands of more owners than this is a copied example.
 MAX_OWNERS = 2
+#: So is one that stands in more documents than this; copies of one text count once.
+MAX_DOCUMENTS = 10
 #: Kind, pattern, and the shortest match that counts. ``assign`` is measured by its value.
 PATTERNS = (
     ("assign", r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+""", 8),
@@ -57,29 +59,29 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def owner_frequency(found: DataFrame) -> DataFrame:
     """For every ``value``: distinct ``owners`` and ``documents``, and whether a named pattern finds it too.
 
-    Distinct pairs come first, so a value copied into a third of the corpus is reduced before it is gathered.
+    Documents with equal texts count as one. Spark reduces to distinct pairs first, so a value copied into a third
+    of the corpus is never gathered in one task.
     """
-    named = F.max(F.col("kind") != "quoted").alias("named")
-    by_owner = found.groupBy("value", "owner", "key").agg(named).groupBy("value", "owner").agg(
-        F.count(F.lit(1)).alias("documents"), F.max("named").alias("named"))
-    return by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"),
-                                         F.max("named").alias("named"))
+    return found.groupBy("value").agg(
+        F.count_distinct(F.struct("owner")).alias("owners"),  # in a struct, a null owner counts too
+        F.count_distinct("key.text_hash").alias("documents"), F.max(F.col("kind") != "quoted").alias("named"))
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
-    """Every row's ``id`` and ``secrets``: structs of ``start``, ``end``, ``kind``, ``owners`` and ``live``.
+                 max_owners: int = MAX_OWNERS, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Every row's ``id`` and ``secrets``: structs of ``start``, ``end``, ``kind``, ``owners``, ``documents``, ``live``.
 
-    ``live``: at most ``max_owners`` owners have the value. A quoted random text counts as a secret only if it is
-    live and no named pattern finds it. Null and empty texts have no secrets; a null owner is one owner; rows
+    ``live``: at most ``max_owners`` owners have the value, in at most ``max_documents`` different texts. A quoted
+    random text counts as a secret only if it is live and no named pattern finds it. Null and empty texts have no secrets; a null owner is one owner; rows
     that repeat a document get the same secrets. Spans are sorted by start, then by kind in the order given.
     """
     found = staged(find_candidates(docs, id_col, text_col, owner_col))
     frequency = staged(owner_frequency(found))
-    rated = found.join(frequency, "value").withColumn("live", F.col("owners") <= max_owners).where(
+    rated = found.join(frequency, "value").withColumn(
+        "live", (F.col("owners") <= max_owners) & (F.col("documents") <= max_documents)).where(
         "kind <> 'quoted' or (live and not named)")
     place = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     secrets = rated.groupBy("key").agg(F.array_sort(F.collect_set(
-        F.struct("start", place.alias("place"), "end", "kind", "owners", "live"))).alias("secrets"))
+        F.struct("start", place.alias("place"), "end", "kind", "owners", "documents", "live"))).alias("secrets"))
     rows = docs.select(row_key(id_col, text_col).alias("key")).join(secrets, "key", "left")
     return rows.select(F.col("key.id").alias("id"), F.coalesce("secrets", F.array()).alias("secrets"))

@@ -38,6 +38,16 @@ def test_owners_tell_examples_from_live_credentials(spark):
     assert not any(r.secrets for r in credentials.scan_secrets(copied).collect())
 
 
+def test_an_example_copied_by_one_owner_is_not_live(spark):
+    # Made-up credentials: a manual's sample in many texts of one owner, and a leak in many copies of one text.
+    quoted, leaked = "Zk3" * 10, "q8Zr1LmN4xTw"
+    texts = [f"Page {i}: api_key = EXAMPLEKEY0123, or '{quoted}'" for i in range(11)] + [f"token: {leaked}"] * 11
+    rows = credentials.scan_secrets(documents(spark, texts, source=["a"] * 22)).collect()
+    found = {(s.kind, s.owners, s.documents, s.live) for r in rows if r.id < 11 for s in r.secrets}
+    assert found == {("assign", 1, 11, False)}
+    assert {(s.owners, s.documents, s.live) for r in rows if r.id >= 11 for s in r.secrets} == {(1, 1, True)}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     docs = docs.unionByName(documents(spark, ["token=abcdefgh99"]).withColumnRenamed("x", "x")).unionByName(
