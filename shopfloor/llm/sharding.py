@@ -2,7 +2,7 @@
 
 Balanced label propagation: documents start in scattered shards. In each round every group of linked documents
 looks where most of it lies and calls the others there, and a shard takes in only as many as its quota has room
-for. Documents without links come last and fill every shard to its quota.
+for. This goes on until no document moves. Documents without links come last and fill every shard to its quota.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from shopfloor.llm.rows import numbered
 from shopfloor.llm.staging import staged
 
 SHARDS = 16
-ROUNDS = 8
 
 
 def _loads(placed: DataFrame, shards: int) -> list[int]:
@@ -23,19 +22,20 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
 
 
 def _calls(placed: DataFrame, room: list[int]) -> DataFrame:
-    """For each link and shard that should empty: the shard with room (``goal``) where more of the link lies.
+    """For each link and shard that should empty: the shard with room (``goal``) where at least as much of it lies.
 
-    Ties go to the lower shard, so two halves of a group never swap places.
+    Ties go to a shard with room, then to the lower one. All of a link is called to one shard, so two halves never
+    swap places, and every move gathers the link more closely: the moves come to an end.
     """
-    pull = F.struct(F.col("count").alias("rows"), (-F.col("shard")).alias("shard"))
-    cells = placed.groupBy("link", "shard").count().withColumn("pull", pull)
     is_open = F.array(*(F.lit(n > 0) for n in room))[F.col("shard")]
-    best = F.max(F.when(is_open, F.col("pull"))).over(Window.partitionBy("link"))
+    pull = F.struct(F.col("count").alias("rows"), is_open.alias("open"), (-F.col("shard")).alias("shard"))
+    cells = placed.groupBy("link", "shard").count().withColumn("pull", pull)
+    best = F.max(F.when(F.col("pull.open"), F.col("pull"))).over(Window.partitionBy("link"))
     called = cells.withColumn("best", best).where("best > pull")
     return called.select("link", "shard", (-F.col("best.shard")).cast("int").alias("goal"))
 
 
-def propagate(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def propagate(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``rows`` with a ``shard``; rows with the same ``link`` lie together where the quotas allow it.
 
     ``rows`` has ``id``, ``link`` and any further columns but ``shard``; a null link links nothing. Shards hold
@@ -48,7 +48,7 @@ def propagate(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> Da
     linked = rows.join(groups, "link", "left_semi")
     placed = staged(linked.withColumn("shard", F.pmod(F.xxhash64("id", "link"), F.lit(shards)).cast("int")))
     band = F.pmod(F.xxhash64("link"), F.lit(64))  # a shard takes in whole groups before it splits one
-    for _ in range(rounds):
+    while True:
         room = [max(0, most - load) for most, load in zip(quota, _loads(placed, shards), strict=True)]
         asked = staged(placed.join(_calls(placed, room), ["link", "shard"], "left"))
         if asked.where("goal is not null").isEmpty():

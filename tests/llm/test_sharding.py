@@ -19,6 +19,14 @@ def test_shards_are_even_and_groups_stay_together(spark):
     assert len(parts["hot"]) <= 5  # 250 rows need at least four shards of 81
 
 
+def test_pairs_meet_beside_a_group_that_fills_shards(spark):
+    texts = ["hot"] * 400 + [f"pair {i % 150}" for i in range(300)] + [prose(i, 5) for i in range(500)]
+    parts = defaultdict(set)
+    for r in sharding.shard_documents(documents(spark, texts), shards=12).collect():
+        parts[texts[r.id]].add(r.shard)
+    assert sum(len(parts[f"pair {i}"]) - 1 for i in range(150)) <= 3
+
+
 def test_columns_and_odd_rows(spark):
     import zlib
     docs = odd_documents(spark)
