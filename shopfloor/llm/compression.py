@@ -3,10 +3,15 @@
 Ordinary prose of a given length compresses within a narrow band. Boilerplate, padded tables and symbol noise
 compress too well; keys, encoded files and random characters hardly compress. The ratio rises with length, so
 the limits do too. They hold for the whole document and for each chunk of it.
+
+UTF-8 spends two or three bytes on a letter of most scripts, and the repeated lead bytes compress well. So letters
+of every alphabet are measured as one byte each, and the same limits hold for all of them.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: UTF-8 bytes of a text, and the lowest and highest ratio (bytes before / after, zstandard level 3) of ordinary
+#: Bytes of a text (see ``letter_bytes``), and the lowest and highest ratio (bytes before / after, zstandard level 3) of ordinary
 #: prose of that length. Between two lengths the limits follow the logarithm of the length.
 BANDS = ((128, 0.90, 1.90), (256, 1.10, 1.90), (512, 1.25, 1.92), (1024, 1.40, 2.06), (2048, 1.55, 2.23),
          (4096, 1.60, 2.32), (8192, 1.65, 2.43), (16384, 1.70, 2.53), (32768, 1.75, 2.65), (131072, 1.80, 2.95),
@@ -28,6 +33,12 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 
+#: Greek to extended Greek: the alphabets beyond Latin, each in blocks of 128, and Latin letters with two accents.
+#: Surrogates from U+DC80 on stand for single bytes.
+_LETTERS = {code: 0xDC80 | code & 0x7F for code in range(0x370, 0x2000)}
+_HANGUL = re.compile("[\uac00-\ud7a3]+")
+_BEYOND_LATIN = re.compile("[\u0370-\u1fff\uac00-\ud7a3]")
+
 METRICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "ratio double, n_chunks long, n_odd_chunks long, in_band boolean")
 
@@ -45,6 +56,14 @@ def repeated_words(words: list[bytes]) -> int:
     return sum(covered)
 
 
+def letter_bytes(text: str) -> bytes:
+    """The text in UTF-8, but with one byte for each letter of an alphabet beyond Latin; Korean syllables are spelt out."""
+    if text.isascii() or not _BEYOND_LATIN.search(text):
+        return text.encode()
+    spelt = _HANGUL.sub(lambda m: unicodedata.normalize("NFD", m[0]), text)
+    return spelt.translate(_LETTERS).encode("utf-8", "surrogateescape")
+
+
 def chunks(data: bytes, size: int = CHUNK_BYTES) -> list[bytes]:
     """Fixed-size chunks; a remainder under half a chunk joins the last one."""
     starts = list(range(0, max(len(data) - size // 2, 1), size))
@@ -80,11 +99,10 @@ class Bands:
 
 def measure(text: str | None, bands: Bands) -> tuple:
     text = text or ""
-    data = text.encode()
-    words = data.split()
+    words = text.encode().split()
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), *bands.judge(data))
+            len(lines) - len(set(lines)), repeated_words(words), *bands.judge(letter_bytes(text)))
 
 
 def text_metrics(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

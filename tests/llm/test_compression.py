@@ -43,6 +43,16 @@ def test_prose_is_kept_and_extremes_are_not(words):
     assert not bands.judge(noise.encode())[-1]
 
 
+@pytest.mark.parametrize("first", ["\u0430", "\u03b1", "\u0627", "\u0915", "\u0e01"])  # Cyrillic, Greek, Arabic, Hindi, Thai
+@pytest.mark.parametrize("words", [60, 900, 6000])
+def test_limits_do_not_depend_on_the_script(first, words):
+    bands = compression.Bands()
+    script = {ord(letter): ord(first) + i for i, letter in enumerate(string.ascii_lowercase)}
+    form = "\n".join(f"name: _____ date: {i:04} signature: __________ page {i} of {words}" for i in range(words // 8 + 9))
+    assert compression.measure(prose(words, words).lower().translate(script), bands)[-1]
+    assert not compression.measure(form.translate(script), bands)[-1]
+
+
 def test_a_bad_part_of_a_long_text_shows_in_its_chunks():
     bands = compression.Bands()
     text = (prose(5, 3000) + "\n" + "-+" * 5000).encode()
