@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.llm import compression, exact, mixing, packing, simhash
+from shopfloor.llm.runs import tokenizer_path
 from shopfloor.llm.staging import staged
 
 
@@ -33,8 +34,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packing_plan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the texts into padded batches."""
-    return packing.pack(docs).withColumnRenamed("id", "doc_id")
+    """Pack the texts into padded batches by their tokens."""
+    return packing.pack(docs, model_path=tokenizer_path()).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [("quality rules", quality_rules), ("exact dedup", exact_dedup), ("near dedup", near_dedup),

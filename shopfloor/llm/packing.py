@@ -15,7 +15,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sentencepiece import SentencePieceProcessor
+
 from shopfloor.llm.rows import WORD, numbered
+from shopfloor.llm.tokens import batches_by_bytes, load_model, safe_parts, token_counts
 
 MAX_LENGTH = 4096
 BATCH_TOKENS = 65536
@@ -35,6 +38,43 @@ def cut_text(text: str | None, max_length: int = MAX_LENGTH) -> list[tuple[str,
             for i, (a, b) in enumerate(zip(starts, starts[1:], strict=False))]
 
 
+def halves(text: str, model: SentencePieceProcessor, max_length: int) -> Iterator[tuple[str, int]]:
+    """The text cut in halves until each has at most ``max_length`` tokens, for text without a safe boundary."""
+    n = len(model.encode(text))
+    if n <= max_length or len(text) == 1:
+        yield text, n
+    else:
+        yield from halves(text[:len(text) // 2], model, max_length)
+        yield from halves(text[len(text) // 2:], model, max_length)
+
+
+def cut_tokens(text: str, model: SentencePieceProcessor, max_length: int = MAX_LENGTH) -> list[tuple[str, int]]:
+    """The text as pieces of at most ``max_length`` tokens, with their token counts. Joined, they are the text.
+
+    Cuts follow single spaces that no token crosses; only what is too long between two of them is cut elsewhere.
+    """
+    parts = safe_parts(text)
+    pieces, own, n = [], [], 0
+    for i, (part, ids) in enumerate(zip(parts, model.encode(parts, num_threads=1), strict=True)):
+        space = " " if i < len(parts) - 1 else ""  # at the end of a piece, it is a token of its own
+        if own and n + len(ids) + len(space) > max_length:
+            pieces.append(("".join(own), n + 1))
+            own, n = [], 0
+        if len(ids) + len(space) > max_length:
+            pieces += halves(part + space, model, max_length)
+        else:
+            own.append(part + space)
+            n += len(ids)
+    return [*pieces, ("".join(own), n)] if own or not pieces else pieces
+
+
+def cut_all(texts: list[str], model: SentencePieceProcessor, max_length: int) -> Iterator[list[tuple[str, int]]]:
+    """The pieces of every text by :func:`cut_tokens`; texts that fit are only counted."""
+    for batch in batches_by_bytes(texts):
+        for text, n in zip(batch, token_counts(batch, model), strict=True):
+            yield [(text, n)] if n <= max_length else cut_tokens(text, model, max_length)
+
+
 def bucket_lengths(counts: np.ndarray, buckets: int = BUCKETS) -> list[int]:
     """The lengths to pad to, ascending, that pad least in total. ``counts[n]``: rows of length ``n``."""
     lengths = np.flatnonzero(counts)
@@ -58,20 +98,24 @@ def bucket_lengths(counts: np.ndarray, buckets: int = BUCKETS) -> list[int]:
 
 
 def pack(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", max_length: int = MAX_LENGTH,
-         batch_tokens: int = BATCH_TOKENS, buckets: int = BUCKETS) -> DataFrame:
+         batch_tokens: int = BATCH_TOKENS, buckets: int = BUCKETS, model_path: str | None = None) -> DataFrame:
     """One row per piece of text: ``id``, ``piece``, ``text``, ``length``, ``padded_length``, ``batch``, ``slot``.
 
-    Length is counted in words. Texts longer than ``max_length`` are cut at word starts, and nothing is lost.
+    Length is counted in tokens of the SentencePiece model at ``model_path``, or in words if there is none. Texts
+    longer than ``max_length`` are cut where no token or word crosses, and nothing is lost. A text without such places
+    is cut anywhere by tokens; by words it has length 1.
     A batch is named by its padded length and number; rows times padded length stay within ``batch_tokens``,
-    which must be at least ``max_length``. Texts without words, null ones too, have length 0 and need no
+    which must be at least ``max_length``. Texts without tokens or words, null ones too, have length 0 and need no
     padding; they form batches of their own with padded length 0. Repeated rows are packed one by one.
     """
 
     @F.pandas_udf("array<struct<text: string, length: int>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = load_model(model_path) if model_path else None
         for texts in batches:
-            yield pd.Series([[{"text": a, "length": n} for a, n in cut_text(text, max_length)] for text in texts],
-                            dtype=object)
+            cut = cut_all([text or "" for text in texts], model, max_length) if model else (
+                cut_text(text, max_length) for text in texts)
+            yield pd.Series([[{"text": a, "length": n} for a, n in own] for own in cut], dtype=object)
 
     cut = docs.select(F.col(id_col).alias("id"), F.posexplode(pieces(F.col(text_col))).alias("piece", "part"))
     cut = cut.select("id", "piece", "part.text", "part.length")

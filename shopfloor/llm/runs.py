@@ -12,6 +12,11 @@ from shopfloor.llm import compression, credentials, exact, language, mixing, pac
 TOKENIZER = "piece_bpe_32k.model"
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The model file in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
@@ -81,13 +86,12 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
     The model file lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
     """
-    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    return tokens.token_lengths(_documents(spark, folder), model).withColumnRenamed("id", "doc_id")
+    return tokens.token_lengths(_documents(spark, folder), tokenizer_path(tokenizer_dir)).withColumnRenamed("id", "doc_id")
 
 
-def packed_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every piece of text in padded batches of at most 65,536 words."""
-    return packing.pack(_documents(spark, folder)).drop("text").withColumnRenamed("id", "doc_id")
+def packed_batches(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of text in padded batches of at most 65,536 tokens; the model as in `token_counts`."""
+    return packing.pack(_documents(spark, folder), model_path=tokenizer_path(tokenizer_dir)).drop("text").withColumnRenamed("id", "doc_id")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ MARK = "▁"
 _SAFE = re.compile(f"(?<=[^ {MARK}]) (?=[^ {MARK}])")
 
 
-def _model(path: str) -> SentencePieceProcessor:
+def load_model(path: str) -> SentencePieceProcessor:
     """The model. Its pieces must not continue past the start of a word."""
     model = SentencePieceProcessor(model_file=path)
     if any(MARK in model.id_to_piece(i).lstrip(MARK) for i in range(model.vocab_size())):
@@ -60,7 +60,7 @@ def count_tokens(text: Column, model_path: str, batch_bytes: int = BATCH_BYTES)
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = _model(model_path)
+        model = load_model(model_path)
         for texts in batches:
             whole = ["" if text is None else text for text in texts]
             yield pd.Series([n for batch in batches_by_bytes(whole, batch_bytes) for n in token_counts(batch, model)],

@@ -1,8 +1,11 @@
 import itertools
+import os
 import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
+from sentencepiece import SentencePieceProcessor
 
 from shopfloor.llm import packing
 from tests.llm.corpus import documents, odd_documents, prose
@@ -46,3 +49,29 @@ def test_batches_keep_their_budget_and_every_text(spark):
     want = {r.doc_id: r.text or "" for r in docs.where("doc_id >= 8").collect()}
     assert {i: "".join(t for _, t in sorted(texts[i])) for i in want if i > 9} == {i: t for i, t in want.items() if i > 9}
     assert packing.pack(docs.limit(0)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def model_path():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def test_pieces_hold_their_number_of_tokens(model_path):
+    model, pick = SentencePieceProcessor(model_file=model_path), random.Random(4)
+    parts = [" ", " ", "  ", "the", "▁", "\n", "漢字", "é\U0001f600", "unbelievable", "Zk3" * 9, "."]
+    texts = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(2000)] + ["漢字" * 5000, prose(2, 3000)]
+    for text, pieces in zip(texts, packing.cut_all(texts, model, 12), strict=True):
+        assert "".join(p for p, _ in pieces) == text
+        assert all(len(model.encode(p)) == n <= 12 for p, n in pieces), text
+
+
+def test_text_without_spaces_keeps_the_token_budget(spark, model_path):
+    model = SentencePieceProcessor(model_file=model_path)
+    docs = documents(spark, ["漢字" * 3000, "Zk3" * 2000, prose(1, 500), None])
+    sizes = defaultdict(int)
+    for r in packing.pack(docs, max_length=500, batch_tokens=1000, model_path=model_path).collect():
+        assert len(model.encode(r.text)) == r.length <= r.padded_length <= 500
+        sizes[r.padded_length, r.batch] += r.padded_length
+    assert max(sizes.values()) <= 1000
