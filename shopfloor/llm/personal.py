@@ -20,7 +20,6 @@ from shopfloor.llm.rows import row_key
 from shopfloor.llm.staging import staged
 
 KINDS = ("email", "ip", "card", "phone", "context")
-ROUNDS = 4
 #: A phrase is a pattern once it leads to this many different known identifiers, which make up this share.
 MIN_KNOWN = 5
 MIN_SHARE = 0.8
@@ -115,17 +114,18 @@ def _scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                           for x in mentions(text or "", own)] for text, own in zip(texts, known, strict=True)]})
 
 
-def learn_phrases(found: DataFrame, rounds: int = ROUNDS, min_known: int = MIN_KNOWN,
+def learn_phrases(found: DataFrame, min_known: int = MIN_KNOWN,
                   min_share: float = MIN_SHARE) -> tuple[DataFrame, DataFrame]:
     """The trusted phrases (``cue``) and all known identifiers (``value``).
 
     ``found`` has ``cue``, ``value`` and ``known``. An identifier becomes known if half of its phrases are
-    trusted. Each phrase and identifier pair counts once, however often the corpus repeats it.
+    trusted. Each phrase and identifier pair counts once, however often the corpus repeats it. Known identifiers
+    only grow in number, so the search ends; the phrases returned are those of the final identifiers.
     """
     edges = staged(found.groupBy("cue", "value").agg(F.max("known").alias("known")))
     known = staged(edges.where("known").select("value").distinct())
     size = known.count()
-    for _ in range(rounds):
+    while True:
         seen = edges.drop("known").join(known.withColumn("hit", F.lit(1)), "value", "left")
         cues = staged(seen.groupBy("cue").agg(F.count("hit").alias("hits"), F.count(F.lit(1)).alias("n")).where(
             (F.col("hits") >= min_known) & (F.col("hits") >= min_share * F.col("n"))).select("cue"))
@@ -134,8 +134,7 @@ def learn_phrases(found: DataFrame, rounds: int = ROUNDS, min_known: int = MIN_K
         known, before = staged(known.union(trusted).distinct()), size
         size = known.count()
         if size == before:
-            break
-    return cues, known
+            return cues, known
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -54,6 +54,14 @@ def test_phrases_lead_to_unseen_identifiers(spark):
     assert [s.kind for s in rows[0].spans] == ["email"] and rows[0].spans == rows[0].base
 
 
+def test_long_chains_of_phrases_are_followed_to_the_end(spark):
+    # Made-up identifiers: each phrase leads to five that the phrase before it leads to as well, and to five more.
+    edges = [(f"cue {step}", f"id {n}", n < 9) for step in range(8) for n in range(5 * step, 5 * step + 10)]
+    found = spark.createDataFrame(edges, "cue string, value string, known boolean")
+    cues, known = personal.learn_phrases(found, min_known=5, min_share=0.5)
+    assert cues.count() == 8 and known.count() == 45
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = personal.find_personal_data(docs).collect()
