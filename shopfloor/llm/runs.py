@@ -7,7 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import compression, credentials, exact, language, mixing, packing, personal, sharding, simhash, tokens
+from shopfloor.llm import (
+    compression,
+    credentials,
+    exact,
+    interactions,
+    language,
+    mixing,
+    packing,
+    personal,
+    sharding,
+    simhash,
+    tokens,
+)
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -98,3 +110,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, and the target of its source."""
     drawn = mixing.sample_copies(_documents(spark, folder))
     return drawn.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in each of their 120 orders, for the documents of every language.
+
+    Also reads ``<folder>/labels.parquet``, to count the good and toxic documents lost.
+    """
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    return interactions.audit_filters(_documents(spark, folder), labels)
