@@ -62,28 +62,29 @@ def signature(text: str, k: int = K, parts: int = PARTS) -> np.ndarray:
     return np.where(count > 0, pairs, np.uint64(0)).astype(">u2")
 
 
+def alike(left: np.ndarray, right: np.ndarray) -> float:
+    """Share of equal parts of two signatures, of those that either text fills. Two empty texts are alike."""
+    used = np.count_nonzero(left | right)
+    return np.count_nonzero((left == right) & (left > 0)) / used if used else 1.0
+
+
 def fingerprint(text: Column) -> Column:
-    """The fingerprint of a whole text: four hex digits for each part. Null counts as empty; equal texts agree."""
+    """The signature of a whole text in bytes, two for each part. Null counts as empty; equal texts agree."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def printed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield texts.map(lambda text: signature(text).tobytes().hex())
+            yield texts.map(lambda text: signature(text).tobytes())
 
     return printed(F.coalesce(text, F.lit("")))
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Share of equal parts of two fingerprints, 0 to 1. Parts that neither text fills do not count; two empty
-    texts are alike. A null fingerprint gives null."""
+    """What :func:`alike` gives for two fingerprints, 0 to 1; null if one is null."""
 
     @F.pandas_udf("double")
-    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
-        a, b = (np.frombuffer(bytes.fromhex("".join(side)), ">u2").reshape(len(side), -1) for side in (left, right))
-        used = ((a > 0) | (b > 0)).sum(axis=1)
-        same = ((a == b) & (a > 0)).sum(axis=1)
-        return pd.Series(np.where(used > 0, same / np.maximum(used, 1), 1.0))
-
-    blank = F.lit("0000" * PARTS)
-    known = left.isNotNull() & right.isNotNull()
-    return F.when(known, alike(F.coalesce(left, blank), F.coalesce(right, blank)))
+    def compared(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([None if a is None or b is None else alike(np.frombuffer(a, ">u2"), np.frombuffer(b, ">u2"))
+                          for a, b in zip(left, right, strict=True)], dtype="float64")
+
+    return compared(left, right)

@@ -9,9 +9,7 @@ from tests.llm.corpus import odd_documents, prose
 
 
 def alike(a, b):
-    a, b = signature(a), signature(b)
-    used = (a > 0) | (b > 0)
-    return (a == b)[used].mean()
+    return order_minhash.alike(signature(a), signature(b))
 
 
 def test_likeness_falls_with_the_edit_distance():
@@ -63,6 +61,6 @@ def test_columns_on_odd_rows(spark):
         "self", order_minhash.likeness(F.col("own"), F.col("own"))).withColumn(
         "none", order_minhash.likeness(F.col("own"), F.lit(None).cast("string"))).collect()
     for r in rows:
-        assert r.own == signature(r.text or "").tobytes().hex() and r.self == 1 and r.none is None
+        assert r.own == signature(r.text or "").tobytes() and r.self == 1 and r.none is None
     assert len({r.own for r in rows if not r.text}) == 1
-    assert np.frombuffer(bytes.fromhex(rows[0].own), ">u2").sum() == 0
+    assert np.frombuffer(rows[0].own, ">u2").sum() == 0
