@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.rows import all_but_first, row_key, without
+from shopfloor.llm.rows import all_but_first, repeated, row_key, without
 from shopfloor.llm.staging import staged
 
 BLOCK_CHARS = 4096
@@ -117,9 +117,9 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = staged(name_texts(docs, id_col, text_col))
     groups = staged(texts.groupBy("identity").agg(
         F.sum("n").alias("group_size"), F.min(F.struct(F.col("key.id").isNull(), "key")).alias("first")))
-    rows = texts.join(groups, "identity").select("*", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("i"))
+    rows = repeated(texts.join(groups, "identity"), "n")
     return rows.select(F.col("key.id").alias("id"), F.col("first.key.id").alias("keep_id"), "group_size",
-                       ((F.col("key") == F.col("first.key")) & (F.col("i") == 1)).alias("kept"), "text_sha256")
+                       ((F.col("key") == F.col("first.key")) & (F.col("copy") == 0)).alias("kept"), "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

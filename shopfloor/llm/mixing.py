@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.llm.rows import WORD, numbered
+from shopfloor.llm.rows import WORD, numbered, repeated
+from shopfloor.llm.staging import staged
 
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
@@ -46,17 +47,23 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
         "cap", F.max("level").over(everywhere) * F.col("weight")).alias("target"))
 
 
+def _row_key(docs: DataFrame, id_col: str) -> Column:
+    """Identity of a row: rows that share it are equal in every column."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(*(F.col(f"`{name}`") for name in docs.columns)).alias("row_hash"))
+
+
 def sample_copies(docs: DataFrame, source_col: str = "source", text_col: str = "text", id_col: str = "doc_id",
                   weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_copies: float = MOST_COPIES,
-                  seed: int = 42) -> DataFrame:
-    """Each row of ``docs`` as the struct ``row``, with ``size``, ``source_size``, ``target`` and ``copies``.
+                  seed: int = 42, key: Column | None = None) -> DataFrame:
+    """Every row's ``id`` and ``source`` with ``size``, ``source_size``, ``target`` and ``copies``.
 
     Size is the number of words; null and empty texts have none, and their copies add nothing. Documents are
     taken in the order of their size (in bands) and a hash, so every length is sampled evenly; rows that repeat
-    each other count one by one. The offset depends on the seed and source alone: reruns agree.
+    each other count one by one. The offset depends on the seed and source alone: reruns agree. ``key``, if given,
+    is an expression over ``docs`` that comes back as a column of that name.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("source"), F.col(id_col).alias("id"),
-                       word_count(text_col).alias("size"))
+    rows = staged(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                              word_count(text_col).alias("size"), *([] if key is None else [key.alias("key")])))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most_copies)
     band = F.floor(F.log2(F.col("size") + 1) * 4)
@@ -65,10 +72,18 @@ def sample_copies(docs: DataFrame, source_col: str = "source", text_col: str = "
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     crossed = F.floor((F.col("position") + 1) * rate + offset) - F.floor(F.col("position") * rate + offset)
-    return rated.select("row", "size", "source_size", "target", F.least(crossed, F.ceil(rate)).alias("copies"))
+    return rated.withColumn("copies", F.least(crossed, F.ceil(rate))).select(
+        *(name for name in rows.columns if name not in ("source", "size")), "source.source", "size", "source_size",
+        "target", "copies")
 
 
-def mix_sources(docs: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mix itself: the rows of ``docs`` with their columns unchanged, each as often as it was drawn."""
-    drawn = sample_copies(docs, **options).where("copies > 0")
-    return drawn.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("row.*")
+    key = _row_key(docs, id_col)
+    drawn = staged(sample_copies(docs, id_col=id_col, key=key, **options).groupBy("key").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("n")).where("copies > 0"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    mix = rows.join(drawn.where("n = 1"), "key")
+    if not drawn.where("n > 1").isEmpty():  # rows that repeat each other are drawn together; one stands for all
+        mix = mix.unionByName(rows.join(drawn.where("n > 1"), "key").dropDuplicates(["key"]))
+    return repeated(mix, "copies").select("row.*")

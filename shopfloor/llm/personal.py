@@ -9,7 +9,7 @@ identifiers is scored again until nothing new turns up.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,8 +23,7 @@ KINDS = ("email", "ip", "card", "phone", "context")
 #: A phrase is a pattern once it leads to this many different known identifiers, which make up this share.
 MIN_KNOWN = 5
 MIN_SHARE = 0.8
-#: Characters before an identifier that are searched for its phrase, and the words of a phrase.
-REACH = 64
+#: Words of a phrase: the last ones before an identifier, however far away.
 CUE_WORDS = 2
 MIN_DIGITS = 4
 
@@ -81,15 +80,24 @@ def known_formats(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 
-def cue(text: str, start: int) -> str | None:
-    """The last words before ``start``, in lower case; none if there are too few."""
-    words = _WORD.findall(text[max(0, start - REACH):start].lower())[-CUE_WORDS:]
-    return " ".join(words) if len(words) == CUE_WORDS else None
+class Cues:
+    """The phrases of one text."""
+
+    def __init__(self, text: str):
+        self._text = text
+        self._words = [m.span() for m in _WORD.finditer(text)]
+
+    def before(self, start: int) -> str | None:
+        """The last words before ``start``, in lower case; none if there are too few."""
+        last = bisect_left(self._words, (start,))
+        if last < CUE_WORDS:
+            return None
+        return " ".join(self._text[a:min(b, start)] for a, b in self._words[last - CUE_WORDS:last]).lower()
 
 
 def mentions(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str, str, bool]]:
     """Known and possible identifiers with their phrase: (start, end, value, cue, known)."""
-    found = [(a, b, text[a:b], cue(text, a), True) for a, b, _ in known]
+    found = [(a, b, True) for a, b, _ in known]
     if _DIGIT.search(text):
         starts, furthest = [a for a, _, _ in known], [0]
         for _, b, _ in known:
@@ -97,8 +105,11 @@ def mentions(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, in
         for m in _TOKEN.finditer(text):
             a, b = m.span()
             if furthest[bisect_right(starts, b - 1)] <= a and _digits(m[0]) >= MIN_DIGITS:
-                found.append((a, b, m[0], cue(text, a), False))
-    return [x for x in found if x[3]]
+                found.append((a, b, False))
+    if not found:
+        return []
+    cues = Cues(text)
+    return [(a, b, text[a:b], phrase, is_known) for a, b, is_known in found if (phrase := cues.before(a))]
 
 
 FOUND = ("base array<struct<start: int, end: int, kind: string>>, "

@@ -11,8 +11,8 @@ from shopfloor.llm.staging import staged
 
 #: A word is a run of anything but ASCII white space; ``bytes.split()`` cuts at the same six characters.
 WORD = r"[^\x20\x09-\x0D]+"
-#: Parts that a group is cut into: so many in all, or in each band.
-CHUNKS, BAND_CHUNKS = 1024, 32
+#: Parts that a group is cut into: so many in all, or in each band. Three billion rows make parts of about 50,000.
+CHUNKS, BAND_CHUNKS = 65536, 1024
 
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
@@ -29,7 +29,8 @@ def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], ba
 
     A group is cut into chunks by ``band`` (ascending) and a hash of ``order``; the few chunk sizes give each
     chunk its first number, and only a chunk is ever sorted in one task. ``order`` must identify a row, or tie
-    only rows that are interchangeable. Columns whose names start with ``__`` are reserved.
+    only rows that are interchangeable. Columns whose names start with ``__`` are reserved. ``df`` is shuffled, so it
+    should hold no texts.
     """
     keyed = df.withColumn("__chunk", F.struct(
         F.struct(*by).alias("by"), (F.lit(0) if band is None else band).alias("band"),
@@ -42,6 +43,17 @@ def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], ba
     return keyed.join(first, "__chunk").withColumn(name, F.col("__first") + within - 1).drop("__chunk", "__first")
 
 
+def repeated(df: DataFrame, times: str, step: int = 1000) -> DataFrame:
+    """Every row as often as its column ``times`` says, with its number from 0 as ``copy``.
+
+    In two steps, so that no row ever holds an array of all its copies.
+    """
+    first = df.where(F.col(times) > 0).withColumn("__from", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.col(times) - 1, F.lit(step).cast("long"))))
+    last = F.least(F.col("__from") + step, F.col(times)) - 1
+    return first.withColumn("copy", F.explode(F.sequence("__from", last))).drop("__from")
+
+
 def without(docs: DataFrame, drops: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that ``drops`` names.
 

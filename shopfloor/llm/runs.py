@@ -109,7 +109,7 @@ def packed_batches(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the mix takes, and the target of its source."""
     drawn = mixing.sample_copies(_documents(spark, folder))
-    return drawn.select("row.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+    return drawn.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def filter_audit(spark: SparkSession, folder: str) -> DataFrame:

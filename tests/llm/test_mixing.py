@@ -31,13 +31,13 @@ def test_targets(spark, sizes):
 def test_sources_come_near_their_targets(spark):
     texts = [prose(i, 5 + i * i % 400) for i in range(900)]
     docs = documents(spark, texts, source=["big"] * 600 + ["mid"] * 200 + [None] * 100)
-    rows = mixing.sample_copies(docs).select("row.doc_id", "row.source", "size", "target", "copies").collect()
+    rows = mixing.sample_copies(docs).select("id", "source", "size", "target", "copies").collect()
     assert len(rows) == 900 and all(0 <= r.copies <= 2 for r in rows)
     for source in ("big", "mid", None):
         own = [r for r in rows if r.source == source]
         assert sum(r.copies * r["size"] for r in own) == pytest.approx(own[0].target, abs=2 * max(r["size"] for r in own))
-    again = mixing.sample_copies(docs.repartition(5)).select("row.doc_id", "copies").collect()
-    assert {(r.doc_id, r.copies) for r in rows} == {(r.doc_id, r.copies) for r in again}
+    again = mixing.sample_copies(docs.repartition(5)).select("id", "copies").collect()
+    assert {(r.id, r.copies) for r in rows} == {(r.id, r.copies) for r in again}
     mix = mixing.mix_sources(docs)
     assert mix.columns == docs.columns and mix.count() == sum(r.copies for r in rows)
 
@@ -46,6 +46,10 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = mixing.sample_copies(docs)
     assert rows.count() == docs.count()
-    assert {r["size"] for r in rows.where("row.text is null or trim(row.text) = ''").collect()} == {0}
+    blank = {r.doc_id for r in docs.where("text is null or text rlike '^[ \\n\\t]*$'").collect()} - {None}
+    assert {r["size"] for r in rows.collect() if r.id in blank} == {0} and len(blank) == 3
+    key = mixing.sample_copies(docs.where("doc_id = 7").unionByName(docs.where("doc_id = 7")), share=2.0)
+    assert [r.copies for r in key.collect()] == [2] * 4
+    assert mixing.mix_sources(docs.where("doc_id = 7"), share=2.0).count() == 4  # a repeated row, drawn twice each
     assert mixing.mix_sources(docs).columns == docs.columns
     assert mixing.sample_copies(docs.limit(0)).count() == mixing.mix_sources(docs.limit(0)).count() == 0

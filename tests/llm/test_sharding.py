@@ -1,5 +1,7 @@
+import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from shopfloor.llm import sharding
@@ -27,6 +29,35 @@ def test_pairs_meet_beside_a_group_that_fills_shards(spark):
     assert sum(len(parts[f"pair {i}"]) - 1 for i in range(150)) <= 3
 
 
+def test_full_shards_exchange_documents(spark, monkeypatch):
+    """Every document has a partner and no shard has room: documents can only change places."""
+    rounds, admitted = [], sharding.admitted
+    monkeypatch.setattr(sharding, "admitted", lambda wanted, room: rounds.append(room.sum()) or admitted(wanted, room))
+    rows = spark.range(4000).selectExpr("id", "id div 2 as link")
+    placed = sharding.propagate(rows).collect()
+    parts, loads = defaultdict(set), Counter(r.shard for r in placed)
+    for r in placed:
+        parts[r.link].add(r.shard)
+    assert len(placed) == 4000 and max(loads.values()) - min(loads.values()) <= 1
+    assert sum(len(own) > 1 for own in parts.values()) <= 100
+    assert len(rounds) <= 20 and set(rounds) == {0}
+
+
+def test_admitted_moves_fit_and_are_many():
+    pick = random.Random(8)
+    for _ in range(500):
+        n = pick.randrange(1, 7)
+        wanted = np.array([[0 if a == b else pick.choice((0, 0, 1, 5, 40)) for b in range(n)] for a in range(n)])
+        room = np.array([pick.choice((0, 0, 3)) for _ in range(n)])
+        moves = sharding.admitted(wanted, room)
+        gain = moves.sum(axis=0) - moves.sum(axis=1)
+        assert (0 <= moves).all() and (moves <= wanted).all() and (gain <= room).all()
+        for a, b in np.argwhere(moves < wanted):  # no further single move fits
+            more = gain.copy()
+            more[a], more[b] = more[a] - 1, more[b] + 1
+            assert (more > room).any()
+
+
 def test_columns_and_odd_rows(spark):
     import zlib
     docs = odd_documents(spark)
