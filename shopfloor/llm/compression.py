@@ -37,10 +37,14 @@ SPACES = " \t\n\x0b\x0c\r"
 #: Surrogates from U+DC80 on stand for single bytes.
 _LETTERS = {code: 0xDC80 | code & 0x7F for code in range(0x370, 0x2000)}
 _HANGUL = re.compile("[\uac00-\ud7a3]+")
+#: Thai to Khmer, kana and Chinese characters: scripts without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+#: Such characters in a word, about.
+CHARS_A_WORD = 2
 _BEYOND_LATIN = re.compile("[\u0370-\u1fff\uac00-\ud7a3]")
 
 METRICS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-           "ratio double, n_chunks long, n_odd_chunks long, in_band boolean")
+           "n_unspaced long, ratio double, n_chunks long, n_odd_chunks long, in_band boolean")
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -102,7 +106,8 @@ def measure(text: str | None, bands: Bands) -> tuple:
     words = text.encode().split()
     lines = [line for line in text.split("\n") if line.strip(SPACES)]
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeated_words(words), *bands.judge(letter_bytes(text)))
+            len(lines) - len(set(lines)), repeated_words(words),
+            0 if text.isascii() else len(_UNSPACED.findall(text)), *bands.judge(letter_bytes(text)))
 
 
 def text_metrics(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -126,5 +131,11 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def keep_good_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, with their columns unchanged."""
-    return judge_quality(docs, text_col).where("kept").select("row.*")
+    """The rows of ``docs`` with enough words, few repeated ones and ratios within the bands; columns unchanged.
+
+    As in :func:`judge_quality`, but two characters of a script without spaces between words count as one word.
+    """
+    judged = judge_quality(docs, text_col)
+    words = F.col("metrics.n_words") + F.col("metrics.n_unspaced") / CHARS_A_WORD
+    repetitive = 100 * F.col("metrics.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("metrics.n_words")
+    return judged.where((words >= MIN_WORDS) & ~repetitive & F.col("metrics.in_band")).select("row.*")

@@ -103,7 +103,8 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = N
 
 def packed_batches(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of text in padded batches of at most 65,536 tokens; the model as in `token_counts`."""
-    return packing.pack(_documents(spark, folder), model_path=tokenizer_path(tokenizer_dir)).drop("text").withColumnRenamed("id", "doc_id")
+    placed = packing.pack(_documents(spark, folder), model_path=tokenizer_path(tokenizer_dir), with_text=False)
+    return placed.withColumnRenamed("id", "doc_id")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

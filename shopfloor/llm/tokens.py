@@ -47,11 +47,16 @@ def batches_by_bytes(texts: list[str], limit: int = BATCH_BYTES) -> Iterator[lis
         yield batch
 
 
+def part_lengths(parts: list[list[str]], model: SentencePieceProcessor) -> dict[str, int]:
+    """Tokens of each distinct part of some texts, each encoded once."""
+    distinct = list({part for own in parts for part in own})
+    return dict(zip(distinct, map(len, model.encode(distinct, num_threads=1)), strict=True))
+
+
 def token_counts(texts: list[str], model: SentencePieceProcessor) -> list[int]:
-    """Tokens of each text, as encoding it in one piece gives them. Each distinct part is encoded once."""
+    """Tokens of each text, as encoding it in one piece gives them."""
     parts = [safe_parts(text) for text in texts]
-    distinct = list({part for own in parts for part in own})
-    length = dict(zip(distinct, map(len, model.encode(distinct, num_threads=1)), strict=True))
+    length = part_lengths(parts, model)
     return [sum(map(length.__getitem__, own)) for own in parts]
 
 

@@ -66,6 +66,17 @@ def test_chunks_cover_the_text():
         assert b"".join(parts) == data and all(2048 <= len(p) < 6145 for p in parts[1:])
 
 
+def test_scripts_without_spaces_are_long_enough_by_their_characters(spark):
+    """Invented text: characters as frequent as in real Chinese, in sentences of made-up words."""
+    pick = random.Random(2)
+    common = [chr(0x4e00 + i) for i in pick.sample(range(6000), 1500)]
+    words = ["".join(pick.choices(common, [1 / (i + 4) for i in range(1500)], k=pick.choice((1, 2, 2)))) for _ in range(2000)]
+    def text(n):
+        return "".join(pick.choice(words) + pick.choice(("", "", "", "", "\uff0c", "\u3002")) for _ in range(n))
+    docs = documents(spark, [text(400), text(1500), text(20), "\u4e00\u4e8c" * 900])
+    assert {r.doc_id for r in compression.keep_good_quality(docs).collect()} == {0, 1}
+
+
 def test_filter_keeps_rows_unchanged(spark):
     docs = documents(spark, [prose(1), "too short", None, "la " * 80, prose(2)]).unionByName(odd_documents(spark))
     kept = compression.keep_good_quality(docs)

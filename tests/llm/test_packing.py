@@ -67,6 +67,16 @@ def test_pieces_hold_their_number_of_tokens(model_path):
         assert all(len(model.encode(p)) == n <= 12 for p, n in pieces), text
 
 
+def test_places_alone_and_carried_columns(spark, model_path):
+    docs = documents(spark, [prose(i, 40 * i) for i in range(30)], lang="en").unionByName(odd_documents(spark))
+    whole = packing.pack(docs, max_length=300, batch_tokens=900, model_path=model_path, carry=["lang", "key"])
+    places = packing.pack(docs, max_length=300, batch_tokens=900, model_path=model_path, with_text=False)
+    assert "text" not in places.columns
+    assert sorted(map(str, whole.select(places.columns).collect())) == sorted(map(str, places.collect()))
+    langs = {r.doc_id: r.lang for r in docs.where("doc_id > 9").collect()}
+    assert {r.id: r.lang for r in whole.where("id > 9").collect()} == langs
+
+
 def test_text_without_spaces_keeps_the_token_budget(spark, model_path):
     model = SentencePieceProcessor(model_file=model_path)
     docs = documents(spark, ["漢字" * 3000, "Zk3" * 2000, prose(1, 500), None])
