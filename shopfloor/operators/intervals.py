@@ -8,7 +8,8 @@ closed-interval test runs only on pairs that share a bin. A (point, interval) pa
 bin, so no deduplication is needed afterwards.
 
 An interval costs one narrow row per occupied bin it touches, however long it is: one that never ends
-still touches only hours with data. The occupied bins are one small row per line and hour. A bin carrying a
+still touches only hours with data. These bins are found through blocks of doubling size, again by equality
+(:func:`over_bins`). The occupied bins are one small row per line and hour. A bin carrying a
 large share of the points (a hot line and hour) can be split with ``salt``: points are spread over
 ``salt`` sub-buckets by a hash of their key and every interval row is repeated once per sub-bucket.
 
@@ -19,6 +20,7 @@ join on (keys, bin, salt) beyond it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,14 +42,35 @@ def occupied_bins(points: DataFrame, on: Sequence[str], ts: str | Column, bin_mi
     return points.select(*on, point_bin(ts, bin_minutes).alias(BIN)).distinct()
 
 
+def _block_levels(bin_minutes: int) -> int:
+    """Doublings of a bin until one block holds all times from year 1 to 9999."""
+    return math.ceil(math.log2(10_000 * 366 * 1440 / bin_minutes)) + 1
+
+
 def over_bins(intervals: DataFrame, bins: DataFrame, on: Sequence[str], start: str, end: str,
               bin_minutes: int = 60) -> DataFrame:
-    """Each interval once for every one of ``bins`` with its keys that it touches, as column ``__bin``."""
-    side = bins.select(*[F.col(c).alias(f"__b_{c}") for c in on], BIN)
-    touched = F.col(BIN).between(point_bin(F.col(start), bin_minutes), point_bin(F.col(end), bin_minutes))
-    for c in on:
-        touched = touched & (F.col(c) == F.col(f"__b_{c}"))
-    return intervals.join(side, touched).drop(*[f"__b_{c}" for c in on])
+    """Each interval once for every one of ``bins`` with its keys that it touches, as column ``__bin``.
+
+    The bins that an interval spans are put together from a few aligned blocks of 1, 2, 4, 8... bins, at most two of
+    each size. A bin lies in one block of each size and looks these up, so the join tests equality only, and a line with
+    many intervals and many bins costs no more than its true matches.
+    """
+    levels = _block_levels(bin_minutes)
+    spans = intervals.withColumn("__first", point_bin(F.col(start), bin_minutes)).withColumn(
+        "__last", point_bin(F.col(end), bin_minutes)).where("__first <= __last")
+    blocks = spans.withColumn("__block", F.explode(F.expr(f"""
+        flatten(transform(sequence(0, {levels}), level -> transform(
+            -- From both ends, a size is used where the next larger block would reach beyond the span.
+            filter(array(
+                struct(shiftright(__first + shiftleft(1L, level) - 1, level) AS at, 1 AS odd),
+                struct(shiftright(__last + 1, level) - 1 AS at, 0 AS odd)),
+                side -> side.at & 1 = side.odd
+                    AND shiftright(__first + shiftleft(1L, level) - 1, level) < shiftright(__last + 1, level)),
+            side -> struct(level, side.at))))"""))).drop("__first", "__last")
+    enclosing = bins.select(*on, BIN, F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("__level"))
+    enclosing = enclosing.select(*on, BIN, F.struct(
+        F.col("__level").alias("level"), F.expr(f"shiftright({BIN}, __level)").alias("at")).alias("__block"))
+    return blocks.join(enclosing, [*on, "__block"]).select(*intervals.columns, BIN)
 
 
 def _prepare(points: DataFrame, intervals: DataFrame, on: Sequence[str], ts: str, start: str, end: str,

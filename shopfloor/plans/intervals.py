@@ -80,23 +80,25 @@ def line_maintenance_minutes_daily(events_clean: DataFrame) -> DataFrame:
             .where(F.col("maintenance_min") > 0))
 
 
-def _inside_counts(readings_clean: DataFrame, events_clean: DataFrame) -> DataFrame:
+def _inside_counts(readings_clean: DataFrame, events_clean: DataFrame, hours: DataFrame | None) -> DataFrame:
     iv = events_clean.select(*LINE, F.col("event_id").alias("__e_id"), F.col("start_ts").alias("__e_s"),
                              F.col("end_ts").alias("__e_e"))
     m = interval_matches(readings_clean.select(*READING_KEY), iv, LINE, "timestamp_ts", "__e_s", "__e_e",
-                         how="inner")
+                         how="inner", bins=hours)
     return m.groupBy(F.col("__e_id").alias("event_id")).agg(F.count(F.lit(1)).alias("readings_inside"))
 
 
-def events_without_readings(readings_clean: DataFrame, events_clean: DataFrame) -> DataFrame:
-    covered = _inside_counts(readings_clean, events_clean).select("event_id")
+def events_without_readings(readings_clean: DataFrame, events_clean: DataFrame,
+                            hours: DataFrame | None = None) -> DataFrame:
+    covered = _inside_counts(readings_clean, events_clean, hours).select("event_id")
     return (events_clean.select("event_id", *LINE, "start_ts", "end_ts")
             .join(covered, "event_id", "left_anti"))
 
 
-def event_reading_coverage(readings_clean: DataFrame, events_clean: DataFrame) -> DataFrame:
-    inside = _inside_counts(readings_clean, events_clean)
-    chosen = (latest_containing_event(readings_clean, events_clean)
+def event_reading_coverage(readings_clean: DataFrame, events_clean: DataFrame,
+                           hours: DataFrame | None = None) -> DataFrame:
+    inside = _inside_counts(readings_clean, events_clean, hours)
+    chosen = (latest_containing_event(readings_clean, events_clean, hours=hours)
               .where(F.col("event_id").isNotNull())
               .groupBy("event_id").agg(F.count(F.lit(1)).alias("readings_chosen")))
     return (events_clean.select("event_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.text import normalize_label
 from shopfloor.functions.time import utc_date
+from shopfloor.operators.sequences import running_max, time_bucket
 from shopfloor.plans.fact import LINE
 
 MINUTE = 60_000_000
@@ -61,8 +62,10 @@ def operator_shift_coverage(readings_clean: DataFrame, roster_clean: DataFrame)
 
 def maintenance_due_compliance(events_clean: DataFrame) -> DataFrame:
     """Planned maintenance per line, and how much of it began by the due date its previous event had set."""
-    before = F.lag("next_due_date_dt").over(Window.partitionBy(*LINE).orderBy("start_ts", "event_id"))
-    planned = events_clean.withColumn("due", before).where(
+    order = ["start_ts", "event_id"]
+    before = running_max(events_clean, LINE, order, F.struct(*order, "next_due_date_dt"), "before",
+                         time_bucket(F.col("start_ts")), inclusive=False)
+    planned = before.withColumn("due", F.col("before.next_due_date_dt")).where(
         F.col("reason_norm").contains("planned") & ~F.col("reason_norm").rlike("unplanned|breakdown"))
     days = F.datediff(utc_date("start_ts"), "due")
     return planned.groupBy(*LINE).agg(

@@ -215,7 +215,7 @@ def fact_sorted_by_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     r, e, o = cleaned_readings(spark, folder), cleaned_events(spark, folder), cleaned_roster(spark, folder)
-    return fact.stage_row_counts(r, e, o, fact.build_fact_table(r, e, o))
+    return fact.stage_row_counts(r, e, o, fact.build_fact_table(r, e, o, hours=_hours(spark, folder)))
 
 
 def oee_by_line_shift(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,11 +300,13 @@ def line_maintenance_minutes_daily(spark: SparkSession, folder: str) -> DataFram
 
 
 def events_without_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return intervals.events_without_readings(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+    return intervals.events_without_readings(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                             hours=_hours(spark, folder))
 
 
 def event_reading_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return intervals.event_reading_coverage(cleaned_readings(spark, folder), cleaned_events(spark, folder))
+    return intervals.event_reading_coverage(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                             hours=_hours(spark, folder))
 
 
 # Roster ---------------------------------------------------------------------------------------------
