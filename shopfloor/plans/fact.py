@@ -127,7 +127,25 @@ def build_fact_table(readings_clean: DataFrame, events_clean: DataFrame, roster_
                      salt: int = 1, hours: DataFrame | None = None) -> DataFrame:
     """The 43-column fact table from the three cleaned inputs. ``salt`` splits hot (line, hour) bins."""
     with_event = attach_latest_event(readings_clean, events_clean, salt, hours=hours)
-    enriched = with_event.join(operator_dimension(roster_clean), "operator_id", "left")
+    return _fact_columns(with_event.join(operator_dimension(roster_clean), "operator_id", "left"))
+
+
+def build_fact_table_as_of(readings_clean: DataFrame, events_clean: DataFrame, history: DataFrame,
+                           hours: DataFrame | None = None) -> DataFrame:
+    """The fact table with every operator as of the reading's time.
+
+    ``history`` has the columns of :func:`operator_dimension`, ``valid_from`` and ``valid_to`` (see
+    :mod:`shopfloor.jobs.history_job`). An operator's periods do not overlap, so a reading keeps its one row.
+    """
+    with_event = attach_latest_event(readings_clean, events_clean, hours=hours)
+    periods = history.withColumnRenamed("operator_id", "__operator_id")
+    at = F.col("timestamp_ts")
+    valid = (F.col("operator_id") == F.col("__operator_id")) & (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (
+        F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    return _fact_columns(with_event.join(periods, valid, "left"))
+
+
+def _fact_columns(enriched: DataFrame) -> DataFrame:
     return enriched.select(
         F.col("timestamp_ts").alias("timestamp"),
         "factory_id",

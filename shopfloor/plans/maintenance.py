@@ -24,10 +24,14 @@ def _breakdown_flag():
     return F.col("reason_norm").rlike(BREAKDOWN_PATTERN)
 
 
+def counted_events(raw_events: DataFrame) -> DataFrame:
+    """The raw events that the plant's KPIs count."""
+    return raw_events.where((F.col("downtime_min") >= 0) & (F.col("cost_eur") >= 0))
+
+
 def maintenance_kpi_report(raw_events: DataFrame) -> DataFrame:
     """One row: total cost, total downtime, event count, exact-text breakdowns and mean downtime."""
-    kept = raw_events.where((F.col("downtime_min") >= 0) & (F.col("cost_eur") >= 0))
-    return kept.agg(
+    return counted_events(raw_events).agg(
         F.sum("cost_eur").cast("double").alias("total_maintenance_cost"),
         F.sum("downtime_min").cast("bigint").alias("total_downtime_minutes"),
         F.count(F.lit(1)).alias("total_maintenance_events"),

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.time import utc_date
+from shopfloor.schemas import FACT_DDL
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -55,7 +56,18 @@ def with_fact_date(fact: DataFrame) -> DataFrame:
 
 def write_fact_partitioned(fact: DataFrame, path: str) -> str:
     """Write the fact as Parquet partitioned by plant and UTC reading date. Only the partitions present
-    in ``fact`` are replaced; other partitions in ``path`` stay."""
-    (with_fact_date(fact).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("factory_id", "fact_date").parquet(path))
+    in ``fact`` are replaced; other partitions in ``path`` stay.
+
+    A folder name cannot hold an empty text, so the folders are named by ``plant``, which puts a mark before the id.
+    """
+    placed = with_fact_date(fact).withColumn("plant", F.concat(F.lit("id-"), "factory_id"))
+    (placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("plant", "fact_date").parquet(path))
     return path
+
+
+def read_fact_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """The fact written by :func:`write_fact_partitioned`, with ``fact_date``. Filter by ``fact_date``, or by ``plant``
+    before this selection, to read only those folders."""
+    stored = spark.read.schema(f"{FACT_DDL}, plant STRING, fact_date DATE").parquet(path)
+    return stored.drop("plant")
