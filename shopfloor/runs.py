@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopfloor.plans import (
     breakdowns,
     cleaning,
+    effects,
     fact,
     intervals,
     maintenance,
@@ -99,6 +100,11 @@ def maintenance_due_compliance(spark: SparkSession, folder: str) -> DataFrame:
     return shortfalls.maintenance_due_compliance(cleaned_events(spark, folder))
 
 
+def maintenance_effect_report(spark: SparkSession, folder: str) -> DataFrame:
+    return effects.maintenance_effect_report(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                             hours=_hours(spark, folder))
+
+
 # Maintenance reports --------------------------------------------------------------------------------
 
 def maintenance_kpi_report(spark: SparkSession, folder: str) -> DataFrame:
