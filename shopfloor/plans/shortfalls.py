@@ -16,21 +16,26 @@ LONGEST_MINUTES = 10
 DAY_STARTS_AT_HOUR = 6
 
 
-def line_downtime_pareto(readings_clean: DataFrame) -> DataFrame:
-    """Minutes lost per line and downtime reason, ranked, with the cumulative share of the line's minutes.
+def with_lengths(times: DataFrame) -> DataFrame:
+    """Add ``length`` in microseconds to the distinct reading times ``at`` of each line.
 
     A reading time lasts until the line's next one. Neighbours are found within a day; only the first time of
     each day is compared across days, so a busy line is not sorted in one task.
     """
-    reason = F.col("downtime_reason_norm")
-    times = readings_clean.groupBy(*LINE, F.unix_micros("timestamp_ts").alias("at")).agg(
-        F.min(F.when(~reason.isin("", "none"), reason)).alias("downtime_reason")).withColumn(
-        "day", F.floor(F.col("at") / (1440 * MINUTE)))
+    times = times.withColumn("day", F.floor(F.col("at") / (1440 * MINUTE)))
     days = times.groupBy(*LINE, "day").agg(F.min("at").alias("first")).withColumn(
         "next_day", F.lead("first").over(Window.partitionBy(*LINE).orderBy("day"))).drop("first")
     after = F.coalesce(F.lead("at").over(Window.partitionBy(*LINE, "day").orderBy("at")), "next_day", "at")
-    lost = times.join(days, [*LINE, "day"]).withColumn(
-        "lost", F.least(after - F.col("at"), F.lit(LONGEST_MINUTES * MINUTE))).where("downtime_reason is not null")
+    return times.join(days, [*LINE, "day"]).withColumn(
+        "length", F.least(after - F.col("at"), F.lit(LONGEST_MINUTES * MINUTE))).drop("day", "next_day")
+
+
+def line_downtime_pareto(readings_clean: DataFrame) -> DataFrame:
+    """Minutes lost per line and downtime reason, ranked, with the cumulative share of the line's minutes."""
+    reason = F.col("downtime_reason_norm")
+    times = readings_clean.groupBy(*LINE, F.unix_micros("timestamp_ts").alias("at")).agg(
+        F.min(F.when(~reason.isin("", "none"), reason)).alias("downtime_reason"))
+    lost = with_lengths(times).withColumnRenamed("length", "lost").where("downtime_reason is not null")
     total = lost.groupBy(*LINE, "downtime_reason").agg(F.sum("lost").alias("lost")).where("lost > 0")
     line = Window.partitionBy(*LINE)
     ranked = line.orderBy(F.desc("lost"), "downtime_reason")

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.plans import (
+    alarms,
     breakdowns,
     cleaning,
+    costs,
     effects,
     fact,
     intervals,
@@ -105,6 +107,16 @@ def maintenance_effect_report(spark: SparkSession, folder: str) -> DataFrame:
                                              hours=_hours(spark, folder))
 
 
+def order_cost_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.order_cost_sheet(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                  cleaned_roster(spark, folder), hours=_hours(spark, folder))
+
+
+def vibration_alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return alarms.vibration_alert_backtest(cleaned_readings(spark, folder), cleaned_events(spark, folder),
+                                           hours=_hours(spark, folder))
+
+
 # Maintenance reports --------------------------------------------------------------------------------
 
 def maintenance_kpi_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 
 from shopfloor import runs
-from shopfloor.plans import breakdowns, intervals, maintenance, production, roster, telemetry
+from shopfloor.plans import alarms, breakdowns, costs, intervals, maintenance, production, roster, telemetry
 from tests.compare import assert_same
 
 CASES = {
@@ -37,6 +37,8 @@ CASES = {
     "maintenance_cost_by_order": intervals.MAINTENANCE_COST_BY_ORDER_SQL,
     "breakdown_recurrence_by_outcome": breakdowns.BREAKDOWN_RECURRENCE_BY_OUTCOME_SQL,
     "breakdown_feature_table": breakdowns.BREAKDOWN_FEATURE_TABLE_SQL,
+    "order_cost_sheet": costs.ORDER_COST_SHEET_SQL,
+    "vibration_alert_backtest": alarms.VIBRATION_ALERT_BACKTEST_SQL,
     "roster_profile": roster.ROSTER_PROFILE_SQL,
     "certification_counts": roster.CERTIFICATION_COUNTS_SQL,
 }
