@@ -2,7 +2,8 @@
 
 Each function takes a Spark session and the folder (``<folder>/readings.parquet``,
 ``<folder>/maintenance_events.parquet``, ``<folder>/operator_roster.parquet``) and returns a lazy
-DataFrame; nothing runs until the caller writes or collects it.
+DataFrame; nothing runs until the caller writes or collects it. Only the learned views and the order cost sheet first
+checkpoint the readings that they use several times.
 """
 
 from __future__ import annotations
