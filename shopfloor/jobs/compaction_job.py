@@ -19,11 +19,13 @@ import os
 import sys
 import uuid
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.schemas import FACT_DDL
+from shopfloor.sources.staging import staged
 
 TARGET_BYTES = 128 * 1024 * 1024
 #: Partitions merged by one write. Their names and sizes are all that the driver holds.
@@ -89,12 +91,15 @@ def compact(spark: SparkSession, table: str, merged: str, target_bytes: int = TA
     partition = partition_columns(spark, table)
     count = 0
     while True:
-        todo = partitions_to_merge(stored_files(spark, table), partition, target_bytes)
-        chosen = todo.withColumn("name", _name(partition)).limit(BATCH).collect()
-        if not chosen:
+        # The files of the whole table are listed once a turn, not once for each write.
+        todo = staged(partitions_to_merge(stored_files(spark, table), partition, target_bytes).withColumn(
+            "name", _name(partition))).toLocalIterator()
+        before = count
+        while chosen := list(islice(todo, BATCH)):
+            _merge(spark, table, partition, chosen, os.path.join(merged.rstrip("/"), uuid.uuid4().hex))
+            count += len(chosen)
+        if count == before:
             return count
-        _merge(spark, table, partition, chosen, os.path.join(merged.rstrip("/"), uuid.uuid4().hex))
-        count += len(chosen)
 
 
 def main(argv: list[str] | None = None) -> int:
