@@ -11,6 +11,7 @@ from shopfloor.plans.intervals import maintenance_cost_by_order
 from shopfloor.plans.production import finite
 from shopfloor.plans.shortfalls import with_lengths
 from shopfloor.schemas import READING_KEY
+from shopfloor.sources.staging import staged
 
 MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -23,9 +24,8 @@ def order_cost_sheet(readings_clean: DataFrame, events_clean: DataFrame, roster_
     that the lines ran. Time of an operator without a known rate costs nothing and shows in ``unpriced_hours``.
     ``hours``: see :func:`shopfloor.plans.fact.reading_hours`.
     """
-    # Read four times below; without the checkpoint, each time would clean and shuffle all readings again.
-    readings_clean = readings_clean.select(
-        *READING_KEY, "operator_id", "energy_kwh", "produced_qty", "scrap_qty").checkpoint()
+    # Read four times below; without the stored copy, each time would clean and shuffle all readings again.
+    readings_clean = staged(readings_clean.select(*READING_KEY, "operator_id", "energy_kwh", "produced_qty", "scrap_qty"))
     at = F.unix_micros("timestamp_ts").alias("at")
     times = with_lengths(readings_clean.groupBy(*LINE, at).agg(F.count(F.lit(1)).alias("sharing")))
     work = readings_clean.select(
