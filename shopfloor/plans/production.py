@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.time import utc_date
-from shopfloor.plans.fact import attach_latest_event, is_breakdown, operator_dimension
-from shopfloor.schemas import READING_KEY
+from shopfloor.plans.fact import attach_latest_event, is_breakdown, operator_dimension, reading_keys
 
 
 def finite(c: str | Column) -> Column:
@@ -97,7 +96,7 @@ def breakdown_exposure_by_operator(readings_clean: DataFrame, events_clean: Data
                                    hours: DataFrame | None = None) -> DataFrame:
     """Readings per operator, and those inside maintenance and inside a breakdown. ``hours``: see
     :func:`shopfloor.plans.fact.reading_event_matches`."""
-    placed = attach_latest_event(readings_clean.select(*READING_KEY, "operator_id"), events_clean, hours=hours)
+    placed = attach_latest_event(reading_keys(readings_clean, "operator_id"), events_clean, hours=hours)
     return placed.groupBy("operator_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count("__e_event_id").alias("in_window"),
