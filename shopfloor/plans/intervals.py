@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from shopfloor.functions.time import MICROS_PER_DAY, minutes_between, utc_date
 from shopfloor.operators.intervals import BIN, interval_matches, occupied_bins, over_bins, point_bin
 from shopfloor.operators.sequences import running_max, time_bucket
-from shopfloor.plans.fact import BREAKDOWN_PATTERN, LINE, latest_containing_event
-from shopfloor.schemas import READING_KEY
+from shopfloor.plans.fact import BREAKDOWN_PATTERN, LINE, latest_containing_event, reading_keys
+from shopfloor.sources.staging import staged
 
 
 def overlapping_event_pairs(events_clean: DataFrame, bin_minutes: int = 60) -> DataFrame:
@@ -83,7 +83,7 @@ def line_maintenance_minutes_daily(events_clean: DataFrame) -> DataFrame:
 def _inside_counts(readings_clean: DataFrame, events_clean: DataFrame, hours: DataFrame | None) -> DataFrame:
     iv = events_clean.select(*LINE, F.col("event_id").alias("__e_id"), F.col("start_ts").alias("__e_s"),
                              F.col("end_ts").alias("__e_e"))
-    m = interval_matches(readings_clean.select(*READING_KEY), iv, LINE, "timestamp_ts", "__e_s", "__e_e",
+    m = interval_matches(reading_keys(readings_clean), iv, LINE, "timestamp_ts", "__e_s", "__e_e",
                          how="inner", bins=hours)
     return m.groupBy(F.col("__e_id").alias("event_id")).agg(F.count(F.lit(1)).alias("readings_inside"))
 
@@ -97,6 +97,7 @@ def events_without_readings(readings_clean: DataFrame, events_clean: DataFrame,
 
 def event_reading_coverage(readings_clean: DataFrame, events_clean: DataFrame,
                            hours: DataFrame | None = None) -> DataFrame:
+    readings_clean = staged(reading_keys(readings_clean))  # both counts read them
     inside = _inside_counts(readings_clean, events_clean, hours)
     chosen = (latest_containing_event(readings_clean, events_clean, hours=hours)
               .where(F.col("event_id").isNotNull())
@@ -116,7 +117,7 @@ def maintenance_cost_by_order(readings_clean: DataFrame, events_clean: DataFrame
     :func:`shopfloor.plans.fact.reading_hours`.
     """
     spans = events_clean.select(*LINE, "event_id", "start_ts", "end_ts")
-    inside = interval_matches(readings_clean.select(*READING_KEY), spans, LINE, "timestamp_ts", "start_ts", "end_ts",
+    inside = interval_matches(reading_keys(readings_clean), spans, LINE, "timestamp_ts", "start_ts", "end_ts",
                               how="inner", bins=hours)
     parts = inside.groupBy("event_id", "order_id").agg(F.count(F.lit(1)).alias("part"))
     wholes = parts.groupBy("event_id").agg(F.sum("part").alias("whole"))
