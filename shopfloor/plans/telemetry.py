@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.time import hour_start, minutes_between
-from shopfloor.operators.sequences import time_bucket, trailing_window
+from shopfloor.operators.sequences import time_bucket, trailing_means
 from shopfloor.plans.production import finite
 from shopfloor.schemas import READING_KEY
 
@@ -32,9 +32,8 @@ def telemetry_rolling_mean(readings_clean: DataFrame, minutes: int = 15) -> Data
     """Per reading, mean vibration (null and NaN left out) and reading count over the trailing
     ``minutes`` on its line, the reading's own time included."""
     base = readings_clean.select(*READING_KEY, "vibration_mm_s")
-    out = trailing_window(
-        base, LINE, "timestamp_ts", minutes * 60_000_000,
-        {"vib_mean_15m": F.avg(finite("vibration_mm_s")), "readings_15m": F.count(F.lit(1))})
+    out = trailing_means(base, LINE, "timestamp_ts", minutes * 60_000_000, {"vib_mean_15m": finite("vibration_mm_s")},
+                         count="readings_15m")
     return out.select(*READING_KEY, "vibration_mm_s", "vib_mean_15m", "readings_15m")
 
 
