@@ -9,6 +9,7 @@ from shopfloor.functions.text import normalize_label
 from shopfloor.functions.time import utc_date
 from shopfloor.operators.sequences import running_max, time_bucket
 from shopfloor.plans.fact import LINE
+from shopfloor.sources.staging import staged
 
 MINUTE = 60_000_000
 #: Silence beyond this is a gap in the readings, not downtime.
@@ -33,8 +34,9 @@ def with_lengths(times: DataFrame) -> DataFrame:
 def line_downtime_pareto(readings_clean: DataFrame) -> DataFrame:
     """Minutes lost per line and downtime reason, ranked, with the cumulative share of the line's minutes."""
     reason = F.col("downtime_reason_norm")
-    times = readings_clean.groupBy(*LINE, F.unix_micros("timestamp_ts").alias("at")).agg(
-        F.min(F.when(~reason.isin("", "none"), reason)).alias("downtime_reason"))
+    # Staged, since the lengths need the times twice and the readings would be cleaned for each.
+    times = staged(readings_clean.groupBy(*LINE, F.unix_micros("timestamp_ts").alias("at")).agg(
+        F.min(F.when(~reason.isin("", "none"), reason)).alias("downtime_reason")))
     lost = with_lengths(times).withColumnRenamed("length", "lost").where("downtime_reason is not null")
     total = lost.groupBy(*LINE, "downtime_reason").agg(F.sum("lost").alias("lost")).where("lost > 0")
     line = Window.partitionBy(*LINE)

@@ -45,3 +45,13 @@ def test_due_compliance(spark):
     rows = shortfalls.maintenance_due_compliance(events).collect()
     assert [tuple(r)[1:5] + (r.max_days_late,) for r in rows] == [("L1", 4, 3, 1, 3)]
     assert rows[0].compliance == pytest.approx(2 / 3)
+
+
+def test_reports_clean_the_readings_only_once(spark, tmp_path):
+    path = str(tmp_path / "readings")
+    R.readings(spark, R.reading("2026-03-02 23:50:00", downtime_reason="Jam"), R.reading("2026-03-02 23:55:00")).write.parquet(path)
+    readings = clean_readings(spark.read.parquet(path))
+    assert any(path in name for name in readings.inputFiles())
+    for report in (shortfalls.line_downtime_pareto(readings),):
+        assert report.count() == 1
+        assert not any(path in name for name in report.inputFiles())
