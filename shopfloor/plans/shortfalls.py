@@ -55,8 +55,9 @@ def operator_shift_coverage(readings_clean: DataFrame, roster_clean: DataFrame)
     plant has any.
     """
     shifted = F.timestamp_micros(F.unix_micros("timestamp_ts") - DAY_STARTS_AT_HOUR * 60 * MINUTE)
-    duty = readings_clean.groupBy("factory_id", utc_date(shifted).alias("day"), F.col("shift_norm").alias("shift")).agg(
-        F.countDistinct("operator_id").alias("operators_on_duty"))
+    # Staged, since it is read twice and the readings would be cleaned or sorted for each.
+    duty = staged(readings_clean.groupBy("factory_id", utc_date(shifted).alias("day"), F.col("shift_norm").alias("shift")).agg(
+        F.countDistinct("operator_id").alias("operators_on_duty")))
     heads = roster_clean.groupBy("factory_id", normalize_label(F.col("primary_shift")).alias("shift")).agg(
         F.count(F.lit(1)).alias("roster_headcount"))
     planned = duty.select("factory_id", "day").distinct().join(heads, "factory_id")

@@ -51,7 +51,8 @@ def test_reports_clean_the_readings_only_once(spark, tmp_path):
     path = str(tmp_path / "readings")
     R.readings(spark, R.reading("2026-03-02 23:50:00", downtime_reason="Jam"), R.reading("2026-03-02 23:55:00")).write.parquet(path)
     readings = clean_readings(spark.read.parquet(path))
+    roster = clean_operator_roster(R.roster(spark))
     assert any(path in name for name in readings.inputFiles())
-    for report in (shortfalls.line_downtime_pareto(readings),):
+    for report in (shortfalls.line_downtime_pareto(readings), shortfalls.operator_shift_coverage(readings, roster)):
         assert report.count() == 1
         assert not any(path in name for name in report.inputFiles())
